@@ -136,3 +136,68 @@ def browse_page(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return filters.filtered_kpis(read_fact(spark, folder))
+
+
+# -- statistics and sampling --------------------------------------------------
+
+from .operators import sampling, stats  # noqa: E402
+
+
+def basic_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.basic_stats(read_fact(spark, folder), C.QTD)
+
+
+def central_tendency(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.central_tendency(read_fact(spark, folder), C.QTD)
+
+
+def dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.dispersion(read_fact(spark, folder), C.QTD)
+
+
+def quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.quantiles(read_fact(spark, folder), C.QTD)
+
+
+def shape_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.shape_stats(read_fact(spark, folder), C.QTD)
+
+
+def summary_table(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.summary_table(read_fact(spark, folder), C.QTD)
+
+
+def filtered_summary_table(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.summary_table(filters.filter_multi(read_fact(spark, folder)), C.QTD)
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.histogram(read_fact(spark, folder), C.QTD)
+
+
+def sampled_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    fact = read_fact(spark, folder)
+    drawn = sampling.sample_rows(fact.where(fact[C.QTD] > 0), 10_000, seed=42)
+    return stats.histogram(fact, C.QTD, sample=drawn)
+
+
+def box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.box_summary(read_fact(spark, folder), C.QTD)
+
+
+def sampled_box_summary(spark: SparkSession, folder: str) -> DataFrame:
+    fact = read_fact(spark, folder)
+    eligible = fact.where((fact[C.QTD] > 0) & C.known(C.REGIAO))
+    return stats.box_summary(fact, C.QTD, sample=sampling.sample_rows(eligible, 50_000, seed=42))
+
+
+def extreme_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.extreme_outliers(read_fact(spark, folder), C.QTD)
+
+
+def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return stats.approx_quantiles(read_fact(spark, folder), C.QTD)
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return sampling.sample_rows(read_fact(spark, folder), 10_000, seed=42)
