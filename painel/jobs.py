@@ -201,3 +201,207 @@ def approx_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.sample_rows(read_fact(spark, folder), 10_000, seed=42)
+
+
+# -- report parsing -------------------------------------------------------------
+
+from pyspark.sql import functions as F  # noqa: E402
+
+from .functions.filenames import measure_from_name, period_from_name  # noqa: E402
+from .functions.labels import format_report as _format_report  # noqa: E402
+from .operators import consolidate, geography, ingest  # noqa: E402
+from .plans import export, loads, serving  # noqa: E402
+from .plans.store import FACT, LEDGER, REJECTS, Store, validate_fact  # noqa: E402
+from .session import join, new_run_dir  # noqa: E402
+from .sources.manifest import extraction_manifest  # noqa: E402
+from .sources.manifest import missing_extractions as _missing  # noqa: E402
+from .sources.tables import read_geography, read_ledger, read_reports, table_path  # noqa: E402
+from .streaming.ingest_stream import stream_ingest_reports as _stream  # noqa: E402
+
+
+def _scanned(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.scan_reports(read_reports(spark, folder))
+
+
+def _payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Crosstab payloads of every landed version: pre blocks, bare text and
+    the first table of other HTML pages.  Exact repeated rows count once."""
+    p = ingest.with_payloads(_scanned(spark, folder))
+    payload = F.when(F.col("kind") == "html", F.col("table_payload")).otherwise(F.col("payload"))
+    return p.select("file", "fetched_at", payload.alias("payload")).where(F.col("payload").isNotNull()).distinct()
+
+
+def _framed(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.frame_rows(_payloads(spark, folder))
+
+
+def scan_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return _scanned(spark, folder)
+
+
+def triage_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.triage_reports(_scanned(spark, folder))
+
+
+def extract_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.extract_payloads(_scanned(spark, folder))
+
+
+def html_table_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.html_table_payloads(_scanned(spark, folder))
+
+
+def frame_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return _framed(spark, folder)
+
+
+def tag_periods(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_reports(spark, folder).select("file").distinct()
+    return files.select("file", period_from_name(F.col("file")).alias(C.PERIODO))
+
+
+def tag_measures(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_reports(spark, folder).select("file").distinct()
+    return files.select("file", measure_from_name(F.col("file")).alias("measure"))
+
+
+def classify_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.classify_rows(_framed(spark, folder))
+
+
+def unpivot_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return ingest.unpivot_cells(_framed(spark, folder))
+
+
+def normalize_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    cells = ingest.normalize_numbers(ingest.unpivot_cells(_framed(spark, folder)))
+    return cells.select("file", "fetched_at", "line", "col", "raw_value", "value", "parse_status")
+
+
+def _ingested(spark: SparkSession, folder: str, merge: bool = True) -> ingest.Ingested:
+    reports = read_reports(spark, folder)
+    return ingest.ingest_reports(reports, read_geography(spark, folder), ingest.load_time(reports), merge=merge)
+
+
+def route_measures(spark: SparkSession, folder: str) -> DataFrame:
+    routed = _ingested(spark, folder).cells
+    return routed.select(
+        "file", "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, C.PERIODO, C.QTD, C.VALOR, C.DATA
+    ).dropDuplicates(["file", "line", "col"])
+
+
+def _store(spark: SparkSession, job: str) -> Store:
+    return Store(spark, new_run_dir(spark, job))
+
+
+def ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest every landed report; the rejects and ledger are written to a
+    new store and the consolidated fact rows are returned."""
+    result = _ingested(spark, folder)
+    store = _store(spark, "ingest_reports")
+    store.write(result.rejects, REJECTS)
+    store.write(result.ledger, LEDGER)
+    return result.fact
+
+
+def reject_reports(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, "reject_reports")
+    store.write(_ingested(spark, folder).rejects, REJECTS)
+    return store.read(REJECTS)
+
+
+def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    reports = read_reports(spark, folder)
+    store = _store(spark, "load_ledger")
+    loads.full_reload(store, reports, read_geography(spark, folder), ingest.load_time(reports))
+    return store.read(LEDGER)
+
+
+def enrich_geography(spark: SparkSession, folder: str) -> DataFrame:
+    return geography.enrich_geography(read_fact(spark, folder), read_geography(spark, folder))
+
+
+def merge_measures(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.merge_measures(read_fact(spark, folder), order=C.ID, key="code")
+
+
+def merge_measures_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.merge_measures(read_fact(spark, folder), order=C.ID, key="name")
+
+
+def dedup_keep_first(spark: SparkSession, folder: str) -> DataFrame:
+    return consolidate.dedup_keep_first(read_fact(spark, folder), order=C.ID, key="code")
+
+
+# -- loads ----------------------------------------------------------------------
+
+
+def full_reload(spark: SparkSession, folder: str) -> DataFrame:
+    reports = read_reports(spark, folder)
+    return loads.full_reload(_store(spark, "full_reload"), reports, read_geography(spark, folder), ingest.load_time(reports))
+
+
+def staged_load(spark: SparkSession, folder: str) -> DataFrame:
+    reports = read_reports(spark, folder)
+    return loads.staged_load(
+        _store(spark, "staged_load"), read_fact(spark, folder), reports, read_geography(spark, folder),
+        ingest.load_time(reports),
+    )
+
+
+def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    reports = read_reports(spark, folder)
+    return loads.incremental_load(
+        _store(spark, "incremental_load"), read_fact(spark, folder), reports, read_geography(spark, folder),
+        ingest.load_time(reports),
+    )
+
+
+def resume_load(spark: SparkSession, folder: str) -> DataFrame:
+    reports = read_reports(spark, folder)
+    return loads.resume_load(
+        _store(spark, "resume_load"), reports, read_ledger(spark, folder), read_geography(spark, folder),
+        ingest.load_time(reports),
+    )
+
+
+def consolidate_stored(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.consolidate_stored(_store(spark, "consolidate_stored"), read_fact(spark, folder))
+
+
+def stream_ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
+    reports = read_reports(spark, folder)
+    store = _store(spark, "stream_ingest_reports")
+    return _stream(spark, folder, read_geography(spark, folder), store, ingest.load_time(reports),
+                   glob=f"{C.REPORTS_TABLE}.parquet")
+
+
+def write_fact(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, "write_fact")
+    valid, rejects = validate_fact(read_fact(spark, folder))
+    staged = store.stage(valid, "fact")
+    store.write(staged, FACT, mode="overwrite", partition_by=C.PERIODO)
+    store.write(rejects, REJECTS)
+    return staged
+
+
+def serving_extract(spark: SparkSession, folder: str) -> DataFrame:
+    return serving.serving_extract(_store(spark, "serving_extract"), read_fact(spark, folder), 50_000, 42)
+
+
+def open_fact(spark: SparkSession, folder: str) -> DataFrame:
+    fallback = join(new_run_dir(spark, "open_fact"), "amostra")
+    return serving.open_fact(spark, table_path(folder, C.FACT_TABLE), fallback)
+
+
+def export_csv(spark: SparkSession, folder: str) -> DataFrame:
+    target = join(new_run_dir(spark, "export_csv"), "dados_completos")
+    return export.export_csv(filters.filter_single(read_fact(spark, folder)), target)
+
+
+def missing_extractions(spark: SparkSession, folder: str) -> DataFrame:
+    return _missing(extraction_manifest(spark), read_ledger(spark, folder))
+
+
+def format_report(spark: SparkSession, folder: str) -> DataFrame:
+    return _format_report(reports.by_state_month(read_fact(spark, folder)), style="compact")

@@ -1 +1 @@
-"""streaming."""
+"""Continuous ingestion of landed report files."""
