@@ -20,6 +20,7 @@ from .. import columns as C
 from .consolidate import merge_measures
 from ..functions.filenames import measure_from_name, period_from_name
 from ..functions.numbers import parse_number
+from ..session import ensure_checkpoint_dir
 from ..functions.text import ascii_lower, clean_cell, decode_entities, split_cells, strip, strip_tags
 
 # Error texts of the portal, matched case-sensitively.
@@ -284,7 +285,24 @@ def route_measures(cells: DataFrame, loaded_at) -> DataFrame:
 # -- versions -------------------------------------------------------------------
 
 
-def parse_reports(reports: DataFrame, encoding: str = "utf-8", min_chars: int = MIN_CHARS, marker: str = DATA_MARKER):
+def spread(reports: DataFrame) -> DataFrame:
+    """Hash-partition report rows by version when the input has fewer
+    partitions than the cluster has cores, so files are parsed in parallel.
+    The partitioning is a function of the version, so retries repeat it."""
+    spark = reports.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if reports.rdd.getNumPartitions() >= cores:
+        return reports
+    return reports.repartition(cores, "file", "fetched_at")
+
+
+def parse_reports(
+    reports: DataFrame,
+    encoding: str = "utf-8",
+    min_chars: int = MIN_CHARS,
+    marker: str = DATA_MARKER,
+    materialize: bool = True,
+):
     """Parse every landed file version.
 
     Returns ``(versions, cells)``: one row per distinct file version with its
@@ -292,8 +310,12 @@ def parse_reports(reports: DataFrame, encoding: str = "utf-8", min_chars: int =
     parsed cells of every version that got as far as unpivoting.  Exact
     repeated input rows share a version; their cells repeat but never change
     a merge, and per-version counts are taken once.
+
+    With ``materialize`` the payloads and the cells are checkpointed (to the
+    session's checkpoint folder) so that the later branches of a load read
+    them instead of parsing the reports again.
     """
-    scanned = scan_reports(reports, encoding, keep_digest=True)
+    scanned = scan_reports(spread(reports), encoding, keep_digest=True)
     tagged = with_payloads(
         scanned.withColumn("status", triage_status(F.col("text"), F.col("http_status"), min_chars, marker))
         .withColumn(C.PERIODO, period_from_name(F.col("file")))
@@ -301,24 +323,23 @@ def parse_reports(reports: DataFrame, encoding: str = "utf-8", min_chars: int =
     )
     parse_me = (F.col("status") == "ok") & F.col(C.PERIODO).isNotNull() & F.col("measure").isNotNull()
     payload = F.when(F.col("kind") == "html", F.col("table_payload")).otherwise(F.col("payload"))
-    tagged = tagged.withColumn("_payload", F.when(parse_me, payload)).withColumn(
-        "_payload_len", F.length(F.col("_payload"))
-    )
-    framed = frame_lines(
-        tagged.select(*VERSION, C.PERIODO, "measure", F.col("_payload").alias("payload")),
-        min_chars,
-        keep=VERSION + [C.PERIODO, "measure"],
-    )
-    cells = unpivot_rows(framed, VERSION + [C.PERIODO, "measure", "line"])
-    cells = normalize_numbers(cells)
+    tagged = tagged.select(
+        *VERSION, "http_status", "status", C.PERIODO, "measure", "kind",
+        F.col("table_payload").isNotNull().alias("_has_table"),
+        F.when(parse_me, payload).alias("payload"),
+    ).withColumn("_payload_len", F.length(F.col("payload")))
+    if materialize:
+        ensure_checkpoint_dir(reports.sparkSession)
+        tagged = tagged.checkpoint()
+    framed = frame_lines(tagged, min_chars, keep=VERSION + [C.PERIODO, "measure"])
+    cells = normalize_numbers(unpivot_rows(framed, VERSION + [C.PERIODO, "measure", "line"]))
+    if materialize:
+        cells = cells.checkpoint()
     counts = cells.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("_n_cells"))
     # Exact repeated input rows are one version; their cells are counted once.
+    meta = [*VERSION, "http_status", "status", C.PERIODO, "measure", "kind", "_payload_len", "_has_table"]
     versions = (
-        tagged.select(
-            *VERSION, "http_status", "status", C.PERIODO, "measure", "kind", "_payload_len",
-            F.col("table_payload").isNotNull().alias("_has_table"),
-        )
-        .groupBy(*VERSION, "http_status", "status", C.PERIODO, "measure", "kind", "_payload_len", "_has_table")
+        tagged.groupBy(*meta)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .join(counts, VERSION, "left")
         .withColumn("_n_cells", F.col("_n_cells") / F.col("_copies"))
