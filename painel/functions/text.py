@@ -16,13 +16,16 @@ LATIN1_LETTER_ENTITIES = {
     if 0xC0 <= cp <= 0xFF and cp not in (0xD7, 0xF7)
 }
 
+# Every character that Unicode (and Python's str.strip) treats as white space.
+WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
+
 # Stands in for a ';' inside double quotes while a line is split.
 _PROTECTED = "\ue000"
 
 
 def strip(c: Column) -> Column:
     """Remove leading and trailing white space (any Unicode white space)."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITESPACE))
 
 
 def unquote(c: Column) -> Column:
@@ -60,18 +63,10 @@ def _decode_numeric(c: Column) -> Column:
 
 
 def _decode_named(c: Column) -> Column:
-    table = F.create_map(*[x for k, v in LATIN1_LETTER_ENTITIES.items() for x in (F.lit(k), F.lit(v))])
-    parts = F.split(c, "&", -1)
-
-    def piece(p: Column) -> Column:
-        name = F.regexp_extract(p, r"^([A-Za-z][A-Za-z0-9]*);", 1)
-        char = F.try_element_at(table, name)
-        return F.when((name != "") & char.isNotNull(), F.concat(char, F.substring(p, F.length(name) + 2, 1 << 30))).otherwise(
-            F.concat(F.lit("&"), p)
-        )
-
-    rest = F.slice(parts, 2, F.size(parts) - 1)
-    return F.concat(F.element_at(parts, 1), F.array_join(F.transform(rest, piece), ""))
+    out = c
+    for name, char in LATIN1_LETTER_ENTITIES.items():
+        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
+    return out
 
 
 def decode_entities(c: Column) -> Column:

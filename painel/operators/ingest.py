@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from .. import columns as C
 from .consolidate import merge_measures
+from .geography import sized_broadcast
 from ..functions.filenames import measure_from_name, period_from_name
 from ..functions.numbers import parse_number
 from ..session import ensure_checkpoint_dir
@@ -56,7 +57,7 @@ def scan_reports(reports: DataFrame, encoding: str = "utf-8", keep_digest: bool
         F.octet_length("content").cast("bigint").alias("n_bytes"),
     ]
     if keep_digest:
-        cols.append(F.sha2(F.col("content"), 256).alias("_digest"))
+        cols.append(F.xxhash64(F.col("content")).alias("_digest"))
     return reports.select(*cols)
 
 
@@ -237,24 +238,31 @@ def classify_rows(framed: DataFrame, keep: list[str] | None = None) -> DataFrame
     return framed.select(*keep, level.alias("level"), code.alias(C.CODIGO), name.alias(C.MUNICIPIO))
 
 
+def subgroup_columns(header: Column) -> Column:
+    """1-based-after-label positions (0 is the label) of the header's
+    subgroup columns: not blank and not a 'Total' column."""
+    return F.filter(
+        F.sequence(F.lit(1), F.greatest(F.size(header) - 1, F.lit(1))),
+        lambda j: (j < F.size(header)) & (F.get(header, j) != "") & (F.lower(F.get(header, j)) != "total"),
+    )
+
+
 def unpivot_rows(framed: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per subgroup cell of each municipality or uncoded row."""
+    """One row per subgroup cell of each municipality or uncoded row.  Short
+    rows emit only the cells they have; surplus cells are ignored."""
     level, code, name = classify(F.col("cells"))
     rows = framed.select(*keep, "header", "cells", level.alias("level"), code.alias(C.CODIGO), name.alias(C.MUNICIPIO))
     rows = rows.where(F.col("level").isin("municipality", "uncoded"))
-    last = F.least(F.size("cells"), F.size("header")) - 1
-    cols = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    cells = rows.select(*keep, C.CODIGO, C.MUNICIPIO, "header", "cells", F.explode(cols).alias("col"))
-    subgroup = strip(F.get(F.col("header"), F.col("col")))
-    cells = cells.select(
+    present = F.filter(subgroup_columns(F.col("header")), lambda j: j < F.size("cells"))
+    cells = rows.select(*keep, C.CODIGO, C.MUNICIPIO, "header", "cells", F.explode(present).alias("col"))
+    return cells.select(
         *keep,
         F.col("col").cast("int").alias("col"),
         C.CODIGO,
         C.MUNICIPIO,
-        subgroup.alias(C.SUBGRUPO),
+        F.get(F.col("header"), F.col("col")).alias(C.SUBGRUPO),
         F.get(F.col("cells"), F.col("col")).alias("raw_value"),
     )
-    return cells.where((F.col(C.SUBGRUPO) != "") & (F.lower(F.col(C.SUBGRUPO)) != "total"))
 
 
 def unpivot_cells(framed: DataFrame) -> DataFrame:
@@ -414,8 +422,11 @@ def ingest_reports(
     """
     versions, cells = parse_reports(reports, encoding, min_chars)
     chosen = choose_versions(versions)
-    read = chosen.where(F.col("read")).select(*VERSION)
-    routed = route_measures(cells.join(read, VERSION, "left_semi"), loaded_at)
+    # One row per report version read: bounded by the number of files, and
+    # broadcast only after its size is checked.
+    read = sized_broadcast(chosen.where(F.col("read")).select(*VERSION))
+    needed = cells.select(*VERSION, "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, C.PERIODO, "measure", "value")
+    routed = route_measures(needed.join(read, VERSION, "left_semi"), loaded_at)
     enriched = enrich_rows(routed, geography)
     fact = merge_measures(enriched, order=LOAD_ORDER) if merge else enriched
     fact = fact.select(*[F.col(f.name).cast(f.dataType) for f in C.LOADED_FACT_SCHEMA.fields])
