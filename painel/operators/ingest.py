@@ -383,7 +383,9 @@ def choose_versions(versions: DataFrame) -> DataFrame:
 
 # -- whole ingestion ------------------------------------------------------------
 
-LOAD_ORDER = F.struct(F.col("file"), F.col("line"), F.col("col"))
+def load_order() -> Column:
+    """Load order of parsed cells: file name, then line, then column."""
+    return F.struct(F.col("file"), F.col("line"), F.col("col"))
 
 
 class Ingested:
@@ -428,7 +430,7 @@ def ingest_reports(
     needed = cells.select(*VERSION, "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, C.PERIODO, "measure", "value")
     routed = route_measures(needed.join(read, VERSION, "left_semi"), loaded_at)
     enriched = enrich_rows(routed, geography)
-    fact = merge_measures(enriched, order=LOAD_ORDER) if merge else enriched
+    fact = merge_measures(enriched, order=load_order()) if merge else enriched
     fact = fact.select(*[F.col(f.name).cast(f.dataType) for f in C.LOADED_FACT_SCHEMA.fields])
     rejects = chosen.where(F.col("reason").isNotNull()).select("file", "fetched_at", "reason").distinct()
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if not isinstance(loaded_at, Column) else loaded_at
