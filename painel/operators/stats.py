@@ -98,7 +98,15 @@ def shape_stats(fact: DataFrame, m: str = C.QTD) -> DataFrame:
     return r.select(skew.alias("skewness"), kurt.alias("kurtosis"))
 
 
+# How order statistics are computed: 'auto' picks the single aggregation
+# when the distinct values are provably few, else the bucketed ranks.
+ORDER_METHOD = {"value": "auto"}
+
+
 def _order_stats(values: DataFrame, groups: list[str], probs: dict[str, float], with_mode: bool) -> DataFrame:
+    method = ORDER_METHOD["value"]
+    if method == "buffer" or (method == "auto" and Q.distinct_values_bounded(values, VALUE, groups)):
+        return Q.buffered_quantiles(values, VALUE, probs, groups, with_mode)
     counted = Q.value_counts(values, VALUE, groups)
     qs = Q.exact_quantiles(values, VALUE, probs, groups, counted=counted)
     if with_mode:
@@ -234,6 +242,8 @@ def box_summary(fact: DataFrame, m: str = C.QTD, sample: DataFrame | None = None
         (F.col("q3") + 1.5 * F.col("iqr")).alias("_hif"),
     )
     v = F.col(VALUE)
+    # No value lies between a fence and its whisker, so the values beyond
+    # the whiskers are exactly those beyond the fences: one pass does both.
     whiskers = (
         values.join(F.broadcast(fences), C.REGIAO)
         .groupBy(C.REGIAO)
@@ -241,16 +251,12 @@ def box_summary(fact: DataFrame, m: str = C.QTD, sample: DataFrame | None = None
             F.min(F.when(v >= F.col("_lof"), v)).alias("whisker_lo"),
             F.max(F.when(v <= F.col("_hif"), v)).alias("whisker_hi"),
             F.count(F.lit(1)).alias("n"),
+            F.sum(((v < F.col("_lof")) | (v > F.col("_hif"))).cast("bigint")).alias("n_outliers"),
         )
     )
-    outliers = (
-        values.join(F.broadcast(whiskers.select(C.REGIAO, "whisker_lo", "whisker_hi")), C.REGIAO)
-        .groupBy(C.REGIAO)
-        .agg(F.sum(((v < F.col("whisker_lo")) | (v > F.col("whisker_hi"))).cast("bigint")).alias("n_outliers"))
-    )
     return (
-        qs.join(whiskers, C.REGIAO)
-        .join(outliers, C.REGIAO)
+        qs.drop("_n")
+        .join(whiskers, C.REGIAO)
         .select(C.REGIAO, "n", "q1", "median", "q3", "iqr", "whisker_lo", "whisker_hi", "n_outliers")
         .orderBy(C.REGIAO)
     )

@@ -106,7 +106,11 @@ def test_exact_quantiles_against_sorting_many_values(spark):
     rnd = random.Random(7)
     vals = [round(rnd.lognormvariate(3, 2), 2) for _ in range(5000)] + [17.0] * 2000
     df = fact(spark, [(i, 1, v) for i, v in enumerate(vals)])
-    q = as_dict(stats.quantiles(df, C.VALOR))
+    stats.ORDER_METHOD["value"] = "buckets"
+    try:
+        q = as_dict(stats.quantiles(df, C.VALOR))
+    finally:
+        stats.ORDER_METHOD["value"] = "auto"
     xs = sorted(vals)
 
     def interp(p):
@@ -188,3 +192,31 @@ def test_sample_rows_is_exact_and_repeatable(spark):
     c = sorted(r[C.ID] for r in sampling.sample_rows(df, 500, seed=43).collect())
     assert len(a) == 500 and len(set(a)) == 500 and a == b and a != c
     assert sampling.sample_rows(df, 5000, seed=1).count() == 3000
+
+
+@pytest.mark.parametrize("m", [C.QTD, C.VALOR])
+def test_bucketed_and_single_aggregate_paths_agree(spark, data_root, m):
+    import os
+
+    from painel.sources.tables import read_fact
+
+    fact_rows = read_fact(spark, os.path.join(data_root, "odd"))
+    results = {}
+    for method in ("buckets", "buffer"):
+        stats.ORDER_METHOD["value"] = method
+        try:
+            results[method] = (
+                [tuple(r) for r in stats.summary_table(fact_rows, m).collect()],
+                sorted(tuple(r) for r in stats.box_summary(fact_rows, m).collect()),
+            )
+        finally:
+            stats.ORDER_METHOD["value"] = "auto"
+    def same(x, y):
+        if isinstance(x, float) and isinstance(y, float):
+            return math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9)
+        return x == y
+
+    for a, b in zip(results["buckets"], results["buffer"]):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            assert all(same(p, q) for p, q in zip(x, y)), (x, y)
