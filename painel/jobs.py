@@ -10,10 +10,19 @@ Jobs that write tables write under :func:`painel.session.output_root`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import columns as C
-from .operators import filters, reports
-from .sources.tables import read_fact
+from .functions.filenames import measure_from_name, period_from_name
+from .functions.labels import format_report as _format_report
+from .operators import consolidate, filters, geography, ingest, reports, sampling, stats
+from .plans import export, loads, serving
+from .plans.store import FACT, LEDGER, REJECTS, Store, validate_fact
+from .session import join, new_run_dir
+from .sources.manifest import extraction_manifest
+from .sources.manifest import missing_extractions as _missing
+from .sources.tables import read_fact, read_geography, read_ledger, read_reports, table_path
+from .streaming.ingest_stream import stream_ingest_reports as _stream
 
 # -- indicators, views and series --------------------------------------------
 
@@ -140,8 +149,6 @@ def filtered_kpis(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- statistics and sampling --------------------------------------------------
 
-from .operators import sampling, stats  # noqa: E402
-
 
 def basic_stats(spark: SparkSession, folder: str) -> DataFrame:
     return stats.basic_stats(read_fact(spark, folder), C.QTD)
@@ -205,19 +212,6 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- report parsing -------------------------------------------------------------
 
-from pyspark.sql import functions as F  # noqa: E402
-
-from .functions.filenames import measure_from_name, period_from_name  # noqa: E402
-from .functions.labels import format_report as _format_report  # noqa: E402
-from .operators import consolidate, geography, ingest  # noqa: E402
-from .plans import export, loads, serving  # noqa: E402
-from .plans.store import FACT, LEDGER, REJECTS, Store, validate_fact  # noqa: E402
-from .session import join, new_run_dir  # noqa: E402
-from .sources.manifest import extraction_manifest  # noqa: E402
-from .sources.manifest import missing_extractions as _missing  # noqa: E402
-from .sources.tables import read_geography, read_ledger, read_reports, table_path  # noqa: E402
-from .streaming.ingest_stream import stream_ingest_reports as _stream  # noqa: E402
-
 
 def _scanned(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.scan_reports(read_reports(spark, folder))

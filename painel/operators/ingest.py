@@ -162,6 +162,10 @@ def html_table_payloads(scanned: DataFrame) -> DataFrame:
 _MARKER = r'(?i)^\s*"?\s*(fonte|nota|obs|sele)'
 
 
+def _is_header_line(line: Column) -> Column:
+    return line.contains(";") & ~line.rlike(_MARKER)
+
+
 def frame_lines(payloads: DataFrame, min_chars: int = MIN_CHARS, keep: list[str] | None = None) -> DataFrame:
     """Header and data lines of each payload, one row per data line.
 
@@ -175,8 +179,7 @@ def frame_lines(payloads: DataFrame, min_chars: int = MIN_CHARS, keep: list[str]
     framed = payloads.where(F.col("payload").isNotNull() & (F.length("payload") >= min_chars)).select(
         *keep, lines.alias("_lines")
     )
-    is_header = lambda l: l.contains(";") & ~l.rlike(_MARKER)
-    framed = framed.withColumn("_h", F.array_position(F.transform("_lines", is_header), True).cast("int"))
+    framed = framed.withColumn("_h", F.array_position(F.transform("_lines", _is_header_line), True).cast("int"))
     framed = framed.where(F.col("_h") > 0).withColumn("header", split_cells(F.element_at("_lines", F.col("_h"))))
     ends = F.transform(
         "_lines",
@@ -206,7 +209,7 @@ def frame_rows(payloads: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 # -- rows and cells -------------------------------------------------------------
 
-_CODED = r"^([0-9]+)\s+(.*)$"
+_CODED = r"(?U)^([0-9]+)\s+(.*)$"
 
 
 def classify(cells: Column) -> tuple[Column, Column, Column]:
