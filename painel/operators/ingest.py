@@ -344,6 +344,7 @@ def parse_reports(
         tagged = tagged.checkpoint()
     framed = frame_lines(tagged, min_chars, keep=VERSION + [C.PERIODO, "measure"])
     cells = normalize_numbers(unpivot_rows(framed, VERSION + [C.PERIODO, "measure", "line"]))
+    cells = cells.select(*VERSION, C.PERIODO, "measure", "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, "value")
     if materialize:
         cells = cells.checkpoint()
     counts = cells.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("_n_cells"))
@@ -386,6 +387,21 @@ def choose_versions(versions: DataFrame) -> DataFrame:
 
 # -- whole ingestion ------------------------------------------------------------
 
+_LINE_BITS = 24
+_COL_BITS = 16
+
+
+def packed_order() -> Column:
+    """(file rank, line, col) packed into one long, ordered like the triple.
+    Fails loudly if a report has more lines or columns than the bits hold."""
+    line, col = F.col("line").cast("bigint"), F.col("col").cast("bigint")
+    packed = (
+        F.shiftleft(F.col("_file_rank"), _LINE_BITS + _COL_BITS) + F.shiftleft(line, _COL_BITS) + col
+    )
+    too_big = (line >= (1 << _LINE_BITS)) | (col >= (1 << _COL_BITS)) | (F.col("_file_rank") >= (1 << 23))
+    return F.when(too_big, F.raise_error(F.lit("report too large for the packed load order"))).otherwise(packed)
+
+
 def load_order() -> Column:
     """Load order of parsed cells: file name, then line, then column."""
     return F.struct(F.col("file"), F.col("line"), F.col("col"))
@@ -428,12 +444,14 @@ def ingest_reports(
     versions, cells = parse_reports(reports, encoding, min_chars)
     chosen = choose_versions(versions)
     # One row per report version read: bounded by the number of files, and
-    # broadcast only after its size is checked.
-    read = sized_broadcast(chosen.where(F.col("read")).select(*VERSION))
+    # broadcast only after its size is checked.  Each read file gets its rank
+    # in file-name order, so the load order fits in one 64-bit number.
+    read = chosen.where(F.col("read")).select(*VERSION)
+    read = sized_broadcast(read.withColumn("_file_rank", F.row_number().over(Window.orderBy("file")).cast("bigint")))
     needed = cells.select(*VERSION, "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, C.PERIODO, "measure", "value")
-    routed = route_measures(needed.join(read, VERSION, "left_semi"), loaded_at)
+    routed = route_measures(needed.join(read, VERSION), loaded_at).withColumn("_order", packed_order())
     enriched = enrich_rows(routed, geography)
-    fact = merge_measures(enriched, order=load_order()) if merge else enriched
+    fact = merge_measures(enriched, order="_order") if merge else enriched
     fact = fact.select(*[F.col(f.name).cast(f.dataType) for f in C.LOADED_FACT_SCHEMA.fields])
     rejects = chosen.where(F.col("reason").isNotNull()).select("file", "fetched_at", "reason").distinct()
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if not isinstance(loaded_at, Column) else loaded_at
