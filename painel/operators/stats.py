@@ -98,13 +98,16 @@ def shape_stats(fact: DataFrame, m: str = C.QTD) -> DataFrame:
     return r.select(skew.alias("skewness"), kurt.alias("kurtosis"))
 
 
-# How order statistics are computed: 'auto' picks the single aggregation
-# when the distinct values are provably few, else the bucketed ranks.
-ORDER_METHOD = {"value": "auto"}
+# Session setting choosing how order statistics are computed: 'auto' uses one
+# exact aggregation when the distinct values are provably few, else the
+# bucketed ranks; 'buffer' and 'buckets' force one of the two.
+ORDER_METHOD_CONF = "painel.stats.orderMethod"
 
 
 def _order_stats(values: DataFrame, groups: list[str], probs: dict[str, float], with_mode: bool) -> DataFrame:
-    method = ORDER_METHOD["value"]
+    method = values.sparkSession.conf.get(ORDER_METHOD_CONF, "auto")
+    if method not in ("auto", "buffer", "buckets"):
+        raise ValueError(f"{ORDER_METHOD_CONF} must be auto, buffer or buckets")
     if method == "buffer" or (method == "auto" and Q.distinct_values_bounded(values, VALUE, groups)):
         return Q.buffered_quantiles(values, VALUE, probs, groups, with_mode)
     counted = Q.value_counts(values, VALUE, groups)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,10 +36,10 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
-def join(*parts: str) -> str:
-    return os.path.join(*parts) if not parts[0].startswith(("file:", "hdfs:", "s3a:", "gs:", "abfs")) else "/".join(
-        p.strip("/") if i else p.rstrip("/") for i, p in enumerate(parts)
-    )
+def join(root: str, *parts: str) -> str:
+    """Join path parts with '/', keeping a URI scheme such as ``file:`` or
+    ``s3a:`` of the root intact."""
+    return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

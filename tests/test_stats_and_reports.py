@@ -106,11 +106,11 @@ def test_exact_quantiles_against_sorting_many_values(spark):
     rnd = random.Random(7)
     vals = [round(rnd.lognormvariate(3, 2), 2) for _ in range(5000)] + [17.0] * 2000
     df = fact(spark, [(i, 1, v) for i, v in enumerate(vals)])
-    stats.ORDER_METHOD["value"] = "buckets"
+    spark.conf.set(stats.ORDER_METHOD_CONF, "buckets")
     try:
         q = as_dict(stats.quantiles(df, C.VALOR))
     finally:
-        stats.ORDER_METHOD["value"] = "auto"
+        spark.conf.unset(stats.ORDER_METHOD_CONF)
     xs = sorted(vals)
 
     def interp(p):
@@ -203,14 +203,14 @@ def test_bucketed_and_single_aggregate_paths_agree(spark, data_root, m):
     fact_rows = read_fact(spark, os.path.join(data_root, "odd"))
     results = {}
     for method in ("buckets", "buffer"):
-        stats.ORDER_METHOD["value"] = method
+        spark.conf.set(stats.ORDER_METHOD_CONF, method)
         try:
             results[method] = (
                 [tuple(r) for r in stats.summary_table(fact_rows, m).collect()],
                 sorted(tuple(r) for r in stats.box_summary(fact_rows, m).collect()),
             )
         finally:
-            stats.ORDER_METHOD["value"] = "auto"
+            spark.conf.unset(stats.ORDER_METHOD_CONF)
     def same(x, y):
         if isinstance(x, float) and isinstance(y, float):
             return math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9)
