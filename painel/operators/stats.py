@@ -183,52 +183,54 @@ def histogram(fact: DataFrame, m: str = C.QTD, bins: int = 50, sample: DataFrame
 
     Bin k (1-based) holds a + (k-1)w <= x < a + kw, with the maximum in the
     last bin; a single bin when all values are equal; no rows without values.
+    The edges and markers are one-row aggregates used as literals, so the
+    binning pass is a plain scan with a partial count per bin.
     """
     if bins < 1:
         raise ValueError("bins must be positive")
     binned = positive_values(sample if sample is not None else fact, m)
-    markers = central_tendency(fact, m).select("mean", "median")
-    edges = binned.agg(F.min(VALUE).alias("_a"), F.max(VALUE).alias("_b")).where(F.col("_a").isNotNull())
-    edges = edges.select(
-        "_a",
-        F.when(F.col("_a") == F.col("_b"), F.lit(1)).otherwise(F.lit(bins)).alias("_bins"),
-        ((F.col("_b") - F.col("_a")) / F.lit(float(bins))).alias("_w"),
-    ).withColumn("_key", F.lit(0))
+    spark = binned.sparkSession
+    a, b = binned.agg(F.min(VALUE), F.max(VALUE)).first()
+    out_schema = "bin int, lo double, hi double, count bigint, mean double, median double"
+    if a is None:
+        return spark.createDataFrame([], out_schema)
+    markers = central_tendency(fact, m).first()
+    mean, median = markers["mean"], markers["median"]
+    n_bins = 1 if a == b else bins
+    w = (b - a) / bins if n_bins > 1 else 0.0
+    lit_a, lit_w = F.lit(float(a)), F.lit(float(w))
 
     def lo(k: Column) -> Column:
-        return F.col("_a") + (k - 1) * F.col("_w")
+        return lit_a + (k - 1) * lit_w
 
     def hi(k: Column) -> Column:
-        return F.col("_a") + k * F.col("_w")
+        return lit_a + k * lit_w
 
-    # The edge table is one row; it is broadcast to every task.
-    located = binned.withColumn("_key", F.lit(0)).join(F.broadcast(edges), "_key")
-    guess = F.least(
-        F.greatest(F.floor((F.col(VALUE) - F.col("_a")) / F.col("_w")).cast("int") + 1, F.lit(1)),
-        F.col("_bins"),
-    )
-    guess = F.when(F.col("_w") == 0, F.lit(1)).otherwise(guess)
-    located = located.withColumn("_k0", guess).withColumn(
-        "bin",
-        F.when((F.col("_k0") > 1) & (F.col(VALUE) < lo(F.col("_k0"))), F.col("_k0") - 1)
-        .when((F.col("_k0") < F.col("_bins")) & (F.col(VALUE) >= hi(F.col("_k0"))), F.col("_k0") + 1)
-        .otherwise(F.col("_k0")),
-    )
+    v = F.col(VALUE)
+    if n_bins == 1:
+        located = binned.select(F.lit(1).alias("bin"))
+    else:
+        guess = F.least(F.greatest(F.floor((v - lit_a) / lit_w).cast("int") + 1, F.lit(1)), F.lit(n_bins))
+        located = binned.withColumn("_k0", guess).select(
+            F.when((F.col("_k0") > 1) & (v < lo(F.col("_k0"))), F.col("_k0") - 1)
+            .when((F.col("_k0") < n_bins) & (v >= hi(F.col("_k0"))), F.col("_k0") + 1)
+            .otherwise(F.col("_k0"))
+            .alias("bin")
+        )
     counts = located.groupBy("bin").agg(F.count(F.lit(1)).alias("count"))
-    all_bins = edges.select("_a", "_w", "_key", F.explode(F.sequence(F.lit(1), F.col("_bins"))).alias("bin"))
-    out = (
+    all_bins = spark.range(1, n_bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return (
         all_bins.join(counts, "bin", "left")
-        .join(markers.withColumn("_key", F.lit(0)), "_key")
         .select(
             F.col("bin").cast("int").alias("bin"),
             lo(F.col("bin")).alias("lo"),
             hi(F.col("bin")).alias("hi"),
             F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
-            "mean",
-            "median",
+            F.lit(mean).cast("double").alias("mean"),
+            F.lit(median).cast("double").alias("median"),
         )
+        .orderBy("bin")
     )
-    return out.orderBy("bin")
 
 
 def box_summary(fact: DataFrame, m: str = C.QTD, sample: DataFrame | None = None) -> DataFrame:
@@ -266,19 +268,19 @@ def box_summary(fact: DataFrame, m: str = C.QTD, sample: DataFrame | None = None
 
 
 def extreme_outliers(fact: DataFrame, m: str = C.QTD, k: float = 3.0, n: int = 10) -> DataFrame:
-    """The n largest rows above the upper fence Q3 + k IQR (ties by id)."""
+    """The n largest rows above the upper fence Q3 + k IQR (ties by id).
+
+    The fence is a one-row aggregate used as a literal, so the second pass
+    filters at the Parquet scan and keeps only the top n."""
     m = C.measure(m)
     values, keys = _with_all(positive_values(fact, m), [])
-    qs = _order_stats(values, keys, {"q1": 0.25, "q3": 0.75}, with_mode=False)
-    fence = qs.select(
-        F.lit(0).alias("_all"), (F.col("q3") + F.lit(float(k)) * (F.col("q3") - F.col("q1"))).alias("fence")
-    )
-    above = (
-        fact.where(F.col(m) > 0)
-        .withColumn("_all", F.lit(0))
-        .join(F.broadcast(fence), "_all")
-        .where(F.col(m).cast("double") > F.col("fence"))
-        .select(C.ID, C.MUNICIPIO, C.UF, C.REGIAO, F.col(m).cast("double").alias("valor"), "fence")
+    qs = _order_stats(values, keys, {"q1": 0.25, "q3": 0.75}, with_mode=False).first()
+    schema = "rank int, id bigint, municipio string, uf string, regiao string, valor double, fence double"
+    if qs is None:
+        return fact.sparkSession.createDataFrame([], schema)
+    fence = float(qs["q3"] + k * (qs["q3"] - qs["q1"]))
+    above = fact.where((F.col(m) > 0) & (F.col(m).cast("double") > F.lit(fence))).select(
+        C.ID, C.MUNICIPIO, C.UF, C.REGIAO, F.col(m).cast("double").alias("valor"), F.lit(fence).alias("fence")
     )
     from .reports import ranked
 
