@@ -49,6 +49,25 @@ def test_month_filter_prunes_partitions_and_geography_is_broadcast(spark, data_r
     assert "BroadcastHashJoin" in plan_text(jobs.enrich_geography(spark, folder))
 
 
+def test_merge_of_a_hot_key_aggregates_before_the_shuffle(spark):
+    rows = [(i, "Hot", "3500001", "SP", "Sudeste", "S", "2024-01", i % 3, float(i % 2), None) for i in range(300)]
+    rows += [(1000 + i, f"M{i}", f"36{i:05d}", "SP", "Sudeste", "S", "2024-01", 1, 1.0, None) for i in range(600)]
+    df = spark.createDataFrame(
+        rows,
+        "id bigint, municipio string, codigo_municipio string, uf string, regiao string, "
+        "subgrupo_procedimento string, periodo string, quantidade_aprovada bigint, valor_aprovado double, "
+        "data_extracao timestamp_ntz",
+    ).repartition(6)
+    from painel.operators.consolidate import merge_measures
+
+    merged = merge_measures(df)
+    text = plan_text(merged)
+    assert text.index("partial_min_by") > text.index("Exchange hashpartitioning")
+    hot = merged.where(F.col(C.MUNICIPIO) == "Hot").collect()
+    assert [(r[C.ID], r[C.QTD], r[C.VALOR]) for r in hot] == [(0, 1, 1.0)]
+    assert merged.count() == 601
+
+
 def render(rows, measure, subgroups, html=False):
     """A crosstab report of (code, name, state prefix) x subgroup cells in the
     portal's layout, with region and state subtotal rows, a Total row and
