@@ -42,18 +42,45 @@ def ranked(df: DataFrame, order: list[Column], n: int | None, name: str = "rank"
 def kpis(fact: DataFrame, with_subgroups: bool = True) -> DataFrame:
     """Headline indicators: rows, both totals and distinct municipalities,
     states, months and subgroups.  Distinct municipalities are counted by
-    name; '' and NULL states are not counted."""
-    aggs = [
-        F.count(F.lit(1)).alias("total_registros"),
+    name; '' and NULL states are not counted.
+
+    Each distinct count is its own single-column aggregation (partial on the
+    map side), so no fact row is expanded; the one-row results are stacked
+    and folded into one row.
+    """
+    totals = fact.agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_registros"),
         _sum0(C.QTD, "bigint").alias("total_qtd"),
         _sum0(C.VALOR, "double").alias("total_valor"),
-        F.count_distinct(F.col(C.MUNICIPIO)).alias("total_municipios"),
-        F.count_distinct(F.when(C.known(C.UF), F.col(C.UF))).alias("total_ufs"),
-        F.count_distinct(F.col(C.PERIODO)).alias("total_periodos"),
+    )
+    distinct = [
+        ("total_municipios", F.col(C.MUNICIPIO)),
+        ("total_ufs", F.when(C.known(C.UF), F.col(C.UF))),
+        ("total_periodos", F.col(C.PERIODO)),
     ]
     if with_subgroups:
-        aggs.append(F.count_distinct(F.col(C.SUBGRUPO)).alias("total_subgrupos"))
-    return fact.agg(*aggs)
+        distinct.append(("total_subgrupos", F.col(C.SUBGRUPO)))
+    stacked = totals.select(
+        F.lit("totals").alias("_name"), "total_registros", "total_qtd", "total_valor",
+        F.lit(None).cast("bigint").alias("_n"),
+    )
+    for name, c in distinct:
+        one = fact.select(c.alias("_v")).where(F.col("_v").isNotNull()).distinct().agg(F.count(F.lit(1)).alias("_n"))
+        stacked = stacked.unionByName(
+            one.select(
+                F.lit(name).alias("_name"),
+                F.lit(None).cast("bigint").alias("total_registros"),
+                F.lit(None).cast("bigint").alias("total_qtd"),
+                F.lit(None).cast("double").alias("total_valor"),
+                "_n",
+            )
+        )
+    return stacked.agg(
+        F.max("total_registros").alias("total_registros"),
+        F.max("total_qtd").alias("total_qtd"),
+        F.max("total_valor").alias("total_valor"),
+        *[F.max(F.when(F.col("_name") == name, F.col("_n"))).cast("bigint").alias(name) for name, _ in distinct],
+    )
 
 
 def load_summary(fact: DataFrame) -> DataFrame:
