@@ -101,15 +101,16 @@ def display_columns(fact: DataFrame) -> DataFrame:
 
 def facet_values(fact: DataFrame) -> DataFrame:
     """Sorted distinct values offered by each filter (regions, states, months,
-    subgroups).  '' regions and states are left out; 'unknown' months stay."""
-    facets = [C.REGIAO, C.UF, C.PERIODO, C.SUBGRUPO]
-    pairs = fact.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("facet"), F.col(f).alias("value")) for f in facets])).alias("p")
-    ).select("p.facet", "p.value")
-    pairs = pairs.where(
-        F.col("value").isNotNull()
-        & ~((F.col("facet").isin(C.REGIAO, C.UF)) & (F.col("value") == F.lit("")))
-    ).distinct()
+    subgroups).  '' regions and states are left out; 'unknown' months stay.
+    Each facet is a single-column distinct (partial on the map side); the
+    per-facet numbering sorts only the distinct values."""
+    pairs = None
+    for facet in (C.REGIAO, C.UF, C.PERIODO, C.SUBGRUPO):
+        values = fact.select(F.col(facet).alias("value")).where(F.col("value").isNotNull())
+        if facet in (C.REGIAO, C.UF):
+            values = values.where(F.col("value") != "")
+        values = values.distinct().select(F.lit(facet).alias("facet"), "value")
+        pairs = values if pairs is None else pairs.unionByName(values)
     return pairs.select(
         "facet", "value", F.row_number().over(Window.partitionBy("facet").orderBy("value")).alias("ord")
     )
