@@ -48,8 +48,6 @@ LOADED_FACT_SCHEMA = T.StructType(
     ]
 )
 
-LEDGER_COLUMNS = ["arquivo_origem", "tipo_conteudo", PERIODO, "registros_inseridos", DATA]
-
 UNKNOWN_PERIOD = "unknown"
 
 

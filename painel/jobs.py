@@ -17,7 +17,8 @@ from .functions.filenames import measure_from_name, period_from_name
 from .functions.labels import format_report as _format_report
 from .operators import consolidate, filters, geography, ingest, reports, sampling, stats
 from .plans import export, loads, serving
-from .plans.store import FACT, LEDGER, REJECTS, Store, read_fact_files, validate_fact
+from .plans.store import LEDGER, REJECTS, Store, read_fact_files
+from .plans.store import write_fact as _write_fact
 from .session import join, new_run_dir
 from .sources.manifest import extraction_manifest
 from .sources.manifest import missing_extractions as _missing
@@ -371,13 +372,9 @@ def stream_ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_fact(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, "write_fact")
     rows = read_fact_files(spark, [table_path(folder, C.FACT_TABLE)])
-    valid, rejects = validate_fact(rows)
-    staged = store.stage(valid, "fact")
-    store.write(staged, FACT, mode="overwrite", partition_by=C.PERIODO)
-    store.write(rejects, REJECTS)
-    return staged
+    written, _ = _write_fact(rows, _store(spark, "write_fact"), mode="overwrite")
+    return written
 
 
 def serving_extract(spark: SparkSession, folder: str) -> DataFrame:
