@@ -44,3 +44,25 @@ def test_region_subtotals_equal_their_states(fact):
     parents = {r[C.REGIAO]: r["total_qtd"] for r in tree.where(F.col("level") == "regiao").collect()}
     children = tree.where(F.col("level") == "uf").groupBy(C.REGIAO).agg(F.sum("total_qtd")).collect()
     assert parents == {r[0]: r[1] for r in children}
+
+
+@pytest.mark.parametrize("m", [C.QTD, C.VALOR])
+def test_approx_quantiles_within_rank_error(fact, m):
+    import bisect
+    import math
+
+    from painel.operators import stats
+
+    eps = 0.001
+    values = sorted(float(r[0]) for r in fact.where(F.col(m) > 0).select(m).collect())
+    n = len(values)
+    got = stats.approx_quantiles(fact, m, eps).first().asDict()
+    previous = -math.inf
+    for name, p in stats.QUANTILE_PROBS.items():
+        x = got[name]
+        lo, hi = bisect.bisect_left(values, x) + 1, bisect.bisect_right(values, x)
+        target = math.ceil(p * n)
+        assert lo <= hi, (name, x)
+        assert max(lo - target, target - hi, 0) <= eps * n, (name, x, lo, hi, target)
+        assert x >= previous
+        previous = x
