@@ -66,3 +66,27 @@ def test_approx_quantiles_within_rank_error(fact, m):
         assert max(lo - target, target - hi, 0) <= eps * n, (name, x, lo, hi, target)
         assert x >= previous
         previous = x
+
+
+def test_sampled_box_summary_within_its_error_bound(spark, data_root):
+    import math
+
+    import pandas as pd
+
+    from painel import jobs
+
+    folder = os.path.join(data_root, "sf0.01")
+    full = read_fact(spark, folder)
+    eligible = full.where((F.col(C.QTD) > 0) & F.col(C.REGIAO).isNotNull() & (F.col(C.REGIAO) != ""))
+    assert eligible.count() > 50_000
+    values = pd.DataFrame(eligible.select(C.REGIAO, F.col(C.QTD).cast("double").alias("v")).collect(),
+                          columns=[C.REGIAO, "v"])
+    sampled = jobs.sampled_box_summary(spark, folder).collect()
+    total = sum(r["n"] for r in sampled)
+    assert total == 50_000
+    for r in sampled:
+        v = values[values[C.REGIAO] == r[C.REGIAO]]["v"]
+        e = 3 / math.sqrt(200_000 * r["n"] / total)
+        for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+            lo, hi = v.quantile(max(0.0, p - e)), v.quantile(min(1.0, p + e))
+            assert lo <= r[name] <= hi, (r[C.REGIAO], name, lo, r[name], hi)
