@@ -90,3 +90,16 @@ def test_sampled_box_summary_within_its_error_bound(spark, data_root):
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             lo, hi = v.quantile(max(0.0, p - e)), v.quantile(min(1.0, p + e))
             assert lo <= r[name] <= hi, (r[C.REGIAO], name, lo, r[name], hi)
+
+
+def test_sampled_histogram_bins_the_sample_and_marks_the_full_data(spark, data_root):
+    from painel import jobs
+    from painel.operators import stats
+
+    folder = os.path.join(data_root, "sf0.01")
+    full = read_fact(spark, folder)
+    bins = jobs.sampled_histogram(spark, folder).collect()
+    positive = full.where(F.col(C.QTD) > 0).count()
+    assert len(bins) == 50 and sum(r["count"] for r in bins) == min(10_000, positive)
+    markers = stats.central_tendency(full).first()
+    assert all(r["mean"] == markers["mean"] and r["median"] == markers["median"] for r in bins)
