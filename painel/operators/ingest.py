@@ -301,9 +301,14 @@ def spread(reports: DataFrame) -> DataFrame:
     partitions than the cluster has cores, so files are parsed in parallel.
     The partitioning is a function of the version, so retries repeat it."""
     spark = reports.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if reports.rdd.getNumPartitions() >= cores:
-        return reports
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        if reports.rdd.getNumPartitions() >= cores:
+            return reports
+    except Exception:
+        # Sessions without direct access to the cluster context (such as
+        # remote clients) size the spread by the shuffle setting.
+        cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return reports.repartition(cores, "file", "fetched_at")
 
 

@@ -12,9 +12,12 @@ OUTPUT_CONF = "painel.output.dir"
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
+    try:
+        found = spark.sparkContext.getCheckpointDir()
+        if found:
+            return found
+    except Exception:
+        pass
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
@@ -49,5 +52,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not found:
         found = spark.conf.get(OUTPUT_CONF, None) or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/painel")
         found = found.rstrip("/") + "/_checkpoints"
-        spark.sparkContext.setCheckpointDir(found)
+        try:
+            spark.sparkContext.setCheckpointDir(found)
+        except Exception:
+            spark.conf.set("spark.checkpoint.dir", found)
     return found
