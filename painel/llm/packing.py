@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import bisect
 from array import array
-from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,28 +29,41 @@ from ..session import stage
 
 CAPACITY = 2048
 #: Words whose ids a worker keeps; rarer words beyond that are encoded anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 900_000
+#: Marks that a tokenizer never joins to the letters before them.
+MARKS = ".,!?;:%$#*&|"
 
 
 class _Words:
     """Ids of words by one tokenizer, as little-endian 32-bit integers."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer, self.kept = Tokenizer.from_file(path), {}
+        self.tokenizer, self.kept, self.stems = Tokenizer.from_file(path), {}, {}
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text.  The tokenizer drops white space and never
         joins what it separates, so texts are encoded word by word."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         new = list(set(chain.from_iterable(split)).difference(self.kept))
-        codes = (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        if len(self.kept) + len(new) <= KEPT_WORDS:
-            self.kept.update(zip(new, codes))
-            find = self.kept.__getitem__
-        else:
-            find = ChainMap(dict(zip(new, codes)), self.kept).__getitem__
-        for words in split:
-            yield b"".join(map(find, words))
+        parts = list(map(_stem, new))
+        stems = list(set(chain.from_iterable(parts)).difference(self.stems))
+        self.stems.update(zip(stems, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(stems, add_special_tokens=False))))
+        self.kept.update(zip(new, (self.stems[stem] + self.stems[tail] for stem, tail in parts)))
+        codes = [b"".join(map(self.kept.__getitem__, words)) for words in split]
+        for kept, added in ((self.kept, new), (self.stems, stems)):
+            if len(kept) > KEPT_WORDS:
+                for word in added:
+                    del kept[word]
+        return codes
+
+
+def _stem(word: str) -> tuple[str, str]:
+    """A word in lower case and the marks after it, where the tokenizer, which
+    ignores case, would part the two as well."""
+    stem = word.rstrip(MARKS)
+    if not stem[-1:].isalpha() or "\u03a3" in stem:  # a capital sigma's lower case depends on its place
+        return word, ""
+    return stem.lower(), word[len(stem) :]
 
 
 @lru_cache(maxsize=2)
