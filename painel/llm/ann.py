@@ -6,8 +6,9 @@ other centroids that are almost as near.  A query finds its nearest centroids
 by walking a neighbour graph of them in memory, and reads the lists whose
 centroid is not much farther than the nearest one.
 
-Nearness is the inner product.  Vectors are compared by direction to pick
-lists, and by their exact inner products within them.
+Nearness is the inner product.  To pick lists by distance, every vector gets one
+more number that makes all of them as long as the longest, and queries get a
+zero there; then the nearest vector is the one with the largest product.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
-from .vectors import best_per_query, usable
+from .vectors import best_per_query, first_places, usable
 
 #: Vectors that centroids are fitted on at most, how many of them share a centroid, and the most centroids.
 SAMPLE_ROWS = 40_000
@@ -28,9 +29,11 @@ PER_CENTROID = 512
 MOST_CENTROIDS = 4_096
 #: A vector joins further lists, and a query reads further lists, while their distance is at most this many times the nearest.
 JOINED_RATIO, READ_RATIO = 1.03, 1.25
+WALKED_RATIO = 1.2
 MOST_JOINED = 4
-#: Vectors and queries of one list that one task compares; longer lists are cut.
-LIST_ROWS = 8_192
+#: Lists that one task reads, at most 63, and the vectors and the queries that it compares; larger shards are cut.
+SHARD = 16
+SHARD_ROWS = 16_384
 NEIGHBOURS = 24
 
 
@@ -38,11 +41,20 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-30)
 
 
+def directions(vectors: pd.Series, longest: float | None = None) -> np.ndarray:
+    """Unit vectors for queries, or for vectors of at most the length ``longest``."""
+    rows = np.stack(vectors.to_numpy()).astype(np.float32)
+    if longest is None:
+        return np.pad(_unit(rows), ((0, 0), (0, 1)))
+    rows = rows / np.float32(longest)
+    return _unit(np.hstack([rows, np.sqrt(np.maximum(1 - (rows**2).sum(axis=1, keepdims=True), 0))]))
+
+
 def fit_centroids(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 1) -> np.ndarray:
-    """``count`` directions by k-means on directions.  A centroid that has no
+    """``count`` centroids by k-means on unit vectors.  A centroid that has no
     vectors takes over part of the largest cluster, so the lists stay balanced."""
     rng = np.random.default_rng(seed)
-    rows = _unit(sample)
+    rows = sample
     centres = rows[rng.choice(len(rows), count, replace=False)]
     for _ in range(rounds):
         nearest = np.concatenate([(rows[i : i + 4096] @ centres.T).argmax(axis=1) for i in range(0, len(rows), 4096)])
@@ -72,16 +84,16 @@ class CentroidGraph:
     def search(self, rows: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """For each direction the centroids found within ``ratio`` times the
         smallest distance, as a mask, and all distances found.  All rows walk
-        the graph in step, on from every centroid within that range."""
+        the graph in step, on from every centroid within ``WALKED_RATIO``."""
         n, k = len(rows), len(self.centres)
         distance = np.full((n, k), np.inf, np.float32)
         distance[:, self.starts] = _distance(rows @ self.centres[self.starts].T)
         walked = np.zeros((n, k), bool)
         while True:
-            within = distance <= np.maximum(distance.min(axis=1, keepdims=True), 1e-3) * ratio
-            who, which = np.nonzero(within & ~walked)
+            least = np.maximum(distance.min(axis=1, keepdims=True), 1e-3)
+            who, which = np.nonzero((distance <= least * max(ratio, WALKED_RATIO)) & ~walked)
             if not len(who):
-                return within, distance
+                return distance <= least * ratio, distance
             walked[who, which] = True
             seen = np.zeros((n, k), bool)
             for link in self.links[which].T:
@@ -96,44 +108,59 @@ def _distance(cosine: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
-def _lists(graph: CentroidGraph, ratio: float, most: int | None = None):
-    """A function from (id, vector) rows to (id, vector, list) rows."""
+def _lists(graph: CentroidGraph, ratio: float, most: int | None = None, longest: float | None = None,
+           sizes: np.ndarray | None = None, least: int = 0):
+    """A function that deals (id, vector) rows to shards of ``SHARD`` lists.
+    The bits of ``lists`` say which of a shard's lists a row is in: those
+    within ``ratio``, ``most`` at most, and the nearest whose ``sizes`` add up
+    to ``least``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.iloc[at : at + 512]
-                rows = _unit(np.stack(part["vector"].to_numpy()).astype(np.float32))
-                within, distance = graph.search(rows, ratio)
+                within, distance = graph.search(directions(part["vector"], longest), ratio)
                 if most is not None and most < distance.shape[1]:
                     within &= distance <= np.partition(distance, most - 1, axis=1)[:, most - 1 : most]
-                row, place = np.nonzero(within)
-                yield pd.DataFrame({"id": part["id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "list": place})
+                if sizes is not None:
+                    order = np.argsort(distance, axis=1, kind="stable")
+                    met = np.cumsum(sizes[order], axis=1) - sizes[order]
+                    np.put_along_axis(within, order, np.take_along_axis(within, order, axis=1) | (met < least), axis=1)
+                bits = np.pad(within, ((0, 0), (0, -within.shape[1] % SHARD))).reshape(len(part), -1, SHARD) @ (1 << np.arange(SHARD))
+                row, shard = np.nonzero(bits)
+                yield pd.DataFrame({"id": part["id"].to_numpy()[row], "vector": part["vector"].to_numpy()[row], "shard": shard, "lists": bits[row, shard]})
 
     return run
 
 
 def _compare(k: int):
-    """A function from a list's queries and vectors to each query's best."""
+    """A function from a shard's queries and vectors to each query's best.  A
+    query is compared with the vectors of the lists that it reads."""
 
     def run(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [pd.DataFrame({"query_id": [], "vec_id": [], "score": []})]
         if len(queries) and len(rows):
+            rows = rows.drop_duplicates("id").sort_values("id")
             ids, matrix = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(float)
-            asked = np.stack(queries["vector"].to_numpy()).astype(float)
-            most = min(k, len(ids))
+            asked, asked_ids = np.stack(queries["vector"].to_numpy()).astype(float), queries["id"].to_numpy()
+            members = [np.flatnonzero(rows["lists"].to_numpy() >> i & 1) for i in range(SHARD)]
             for at in range(0, len(queries), 256):
-                part = slice(at, at + 256)
-                scores = asked[part] @ matrix.T
-                scores[queries["id"].to_numpy()[part, None] == ids] = -np.inf
-                least = np.partition(scores, -most, axis=1)[:, -most]
-                for query, vector, row, edge in zip(queries["id"][part], asked[part], scores, least):
-                    near = np.flatnonzero((row >= edge - 1e-9 * abs(edge)) & (row > -np.inf))
-                    # Summed row by row, so that equal vectors get equal scores wherever they lie.
-                    exact = (matrix[near] * vector).sum(axis=1)
-                    best = np.lexsort((ids[near], -exact))[:k]
-                    found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": exact[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+                part, reads = asked[at : at + 256], queries["lists"].to_numpy()[at : at + 256]
+                scores = np.full((len(part), len(ids)), -np.inf)
+                for i, inside in enumerate(members):
+                    readers = np.flatnonzero(reads >> i & 1)
+                    if len(readers) and len(inside):
+                        scores[np.ix_(readers, inside)] = part[readers] @ matrix[inside].T
+                scores[asked_ids[at : at + 256, None] == ids] = -np.inf
+                most = min(k, len(ids))
+                least = np.partition(scores, -most, axis=1)[:, -most, None]
+                least = np.where(least == -np.inf, least, least - 1e-9 * np.abs(least))
+                q, r = np.nonzero((scores > -np.inf) & (scores >= least))
+                # Summed row by row, so that equal vectors get equal scores wherever they lie.
+                exact = (part[q] * matrix[r]).sum(axis=1)
+                best = first_places(q, exact, r, k)
+                found.append(pd.DataFrame({"query_id": asked_ids[at + q[best]], "vec_id": ids[r[best]], "score": exact[best]}))
+        return pd.concat(found)
 
     return run
 
@@ -155,28 +182,36 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         some = F.exists(vector_col, lambda x: x != 0)
         return df.where(usable(vector_col) & some & F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
 
-    lengths = ready(vectors).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").take(1)
+    squares = F.aggregate("vector", F.lit(0.0), lambda acc, x: acc + x.cast("double") ** 2)
+    lengths = ready(vectors).groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("count"), F.max(F.sqrt(squares)))
+    lengths = lengths.orderBy(F.desc("count"), "size").take(1)
     if not lengths:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    size, rows = lengths[0]
+    size, rows, longest = lengths[0]
     base, asked = (ready(df).where(F.size("vector") == size) for df in (vectors, queries))
 
     sample = base.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).select("vector").toPandas()["vector"]
-    sample = np.stack(sample.to_numpy()).astype(np.float32)
+    sample = directions(sample, longest)
     count = min(MOST_CENTROIDS, max(1, rows // PER_CENTROID), len(sample))
     graph = CentroidGraph(fit_centroids(sample, count))
 
-    schema = f"id long, vector {kind}, list int"
-    sides = [stage(base.mapInPandas(_lists(graph, JOINED_RATIO, MOST_JOINED), schema), "posting-lists"),
-             stage(asked.mapInPandas(_lists(graph, READ_RATIO), schema), "posting-lists")]
-    # A long list, or one that many queries read, is cut into a grid; there are at most as many counts as centroids.
+    schema = f"id long, vector {kind}, shard int, lists long"
+    listed = stage(base.mapInPandas(_lists(graph, JOINED_RATIO, MOST_JOINED, longest), schema), "posting-lists")
+    in_list = [F.sum(F.shiftright("lists", i).bitwiseAND(F.lit(1))) for i in range(SHARD)]
+    sizes = np.zeros((-(-count // SHARD), SHARD), np.int64)
+    for shard, *own in listed.groupBy("shard").agg(*in_list).collect():
+        sizes[shard] = own
+    # Each vector is in MOST_JOINED lists at most, so these hold k others for certain.
+    reading = _lists(graph, READ_RATIO, sizes=sizes.ravel()[:count], least=MOST_JOINED * (k + 1))
+    sides = [listed, stage(asked.mapInPandas(reading, schema), "posting-lists")]
+    # A large shard, or one that many queries read, is cut into a grid; there are fewer counts than centroids.
     cuts = []
     for side in sides:
-        sizes = dict(side.groupBy("list").count().collect())
-        cuts.append(F.element_at(F.lit([-(-sizes.get(i, 0) // LIST_ROWS) for i in range(count)]), F.col("list") + 1))
+        rows = dict(side.groupBy("shard").count().collect())
+        cuts.append(F.element_at(F.lit([-(-rows.get(i, 0) // SHARD_ROWS) for i in range(len(sizes))]), F.col("shard") + 1).cast("int"))
     grid = []
     for side, own, other, names in ((sides[0], cuts[0], cuts[1], ("row", "column")), (sides[1], cuts[1], cuts[0], ("column", "row"))):
         dealt = side.where(other > 0).withColumn(names[0], F.pmod(F.xxhash64("id"), own).cast("int"))
-        grid.append(dealt.withColumn(names[1], F.explode(F.sequence(F.lit(0), other.cast("int") - 1))).groupBy("list", "row", "column"))
+        grid.append(dealt.withColumn(names[1], F.explode(F.sequence(F.lit(0), other - 1))).groupBy("shard", "row", "column"))
     found = grid[1].cogroup(grid[0]).applyInPandas(_compare(k), "query_id long, vec_id long, score double")
     return best_per_query(found.distinct(), k)

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .vectors import best_per_query, usable
+from .vectors import best_per_query, first_places, usable
 
 #: Vectors of a block, queries that meet it in one task, and the depth of the first stop.
 BLOCK_ROWS, QUERY_ROWS = 4_096, 2_048
@@ -57,11 +57,8 @@ def threshold_search(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarra
         depth *= 4
     least = np.partition(scores, -min(k, n), axis=1)[:, -min(k, n)]
     q, r = np.nonzero((scores >= least[:, None]) & (scores > np.iinfo(np.int64).min))
-    found = scores[q, r]
-    best = np.lexsort((r, -found, q))
-    place = np.arange(len(q)) - np.searchsorted(q, np.arange(len(queries)))[q[best]]
-    best = best[place < k]
-    return q[best], order[r[best]], found[best]
+    best = first_places(q, scores[q, r], r, k)
+    return q[best], order[r[best]], scores[q, r][best]
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64.0, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -90,6 +87,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: float = 64
     def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         if not len(queries) or not len(rows):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        queries, rows = queries.drop_duplicates("id"), rows.drop_duplicates("id")
         query_ids, ids = queries["id"].to_numpy(), rows["id"].to_numpy()
         q, r, score = threshold_search(np.stack(queries["vector"].to_numpy()), query_ids, np.stack(rows["vector"].to_numpy()), ids, k)
         return pd.DataFrame({"query_id": query_ids[q], "vec_id": ids[r], "score": score})

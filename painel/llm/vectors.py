@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,3 +20,11 @@ def best_per_query(found: DataFrame, k: int) -> DataFrame:
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def first_places(query: np.ndarray, score: np.ndarray, row: np.ndarray, k: int) -> np.ndarray:
+    """Of cells (query, row, score), those with the ``k`` largest scores of
+    each query, ties to the smaller row."""
+    best = np.lexsort((row, -score, query))
+    sorted_ = query[best]
+    return best[np.arange(len(best)) - np.searchsorted(sorted_, sorted_) < k]
