@@ -24,10 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
-BITS = 22
+BITS = 20
 BEGINNINGS = (4, 5, 6, 7)
 #: Labelled documents that a model is fitted on at most, and the features that it keeps.
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 6_000
 FEATURES = 300
 #: Words whose features a worker remembers.
 KEPT_WORDS = 500_000
@@ -125,10 +125,10 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, l
     used = telling_features(rows, grades > 0)
     place = np.full(1 << BITS, -1)
     place[used] = np.arange(len(used))
-    row = np.repeat(np.arange(n), [len(f) for f, _ in rows])
-    column = place[np.concatenate([f for f, _ in rows])]
-    value = np.log1p(np.concatenate([c for _, c in rows]))
-    row, column, value = row[column >= 0], column[column >= 0], value[column >= 0]
+    kept = [place[f] >= 0 for f, _ in rows]
+    row = np.repeat(np.arange(n), [k.sum() for k in kept])
+    column = place[np.concatenate([f[k] for (f, _), k in zip(rows, kept)])]
+    value = np.log1p(np.concatenate([c[k] for (_, c), k in zip(rows, kept)]))
     share = np.clip((np.arange(levels) < grades[:, None]).mean(axis=0), 1e-4, 1 - 1e-4)
     first = np.log(1 / share - 1)
     # After the weights: the first threshold, and the logarithms of the steps between thresholds, so they keep their order.
@@ -176,10 +176,13 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, id_col:
 
     kind = docs.schema[id_col].dataType.simpleString()
     joined = given.join(F.broadcast(chosen), "id").select("id", "label", "text")
-    found = joined.mapInPandas(extract, f"id {kind}, label int, features array<int>, counts array<int>").toPandas()
-    found = found.sort_values(["id", "label"], kind="stable")
-    rows = [(np.asarray(f, np.int32), np.asarray(c, np.int32)) for f, c in zip(found["features"], found["counts"])]
-    grades = found["label"].to_numpy(np.int64)
+    found = joined.mapInPandas(extract, f"id {kind}, label int, features array<int>, counts array<int>").toArrow()
+    found = found.sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
+    features, counts = (found[c].combine_chunks() for c in ("features", "counts"))
+    edges = features.offsets.to_numpy()
+    flat = features.values.to_numpy(), counts.values.to_numpy()
+    rows = [(flat[0][a:b], flat[1][a:b]) for a, b in zip(edges, edges[1:])]
+    grades = found["label"].to_numpy().astype(np.int64)
     return fit_ordinal(rows, severity_grades(rows, grades > 0) if grades.max(initial=0) == 1 else grades)
 
 
