@@ -28,8 +28,8 @@ from tokenizers import Tokenizer
 from ..session import stage
 
 CAPACITY = 2048
-#: Words whose ids a worker keeps; rarer words beyond that are encoded anew.
-KEPT_WORDS = 900_000
+#: Words, and words without case and marks, whose ids a worker keeps; rarer ones beyond that are encoded anew.
+KEPT_WORDS, KEPT_STEMS = 600_000, 900_000
 #: Marks that a tokenizer never joins to the letters before them.
 MARKS = ".,!?;:%$#*&|"
 
@@ -39,6 +39,10 @@ class _Words:
 
     def __init__(self, path: str) -> None:
         self.tokenizer, self.kept, self.stems = Tokenizer.from_file(path), {}, {}
+        suffix = self.tokenizer.model.end_of_word_suffix
+        ids = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(ids.values()) + 1, bool)
+        self.ends[[i for word, i in ids.items() if suffix and word.endswith(suffix)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text.  The tokenizer drops white space and never
@@ -47,15 +51,29 @@ class _Words:
         new = list(set(chain.from_iterable(split)).difference(self.kept))
         parts = list(map(_stem, new))
         stems = list(set(chain.from_iterable(parts)).difference(self.stems))
-        self.stems.update(zip(stems, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(stems, add_special_tokens=False))))
+        self.stems.update(zip(stems, self._encode_words(stems)))
         self.kept.update(zip(new, (self.stems[stem] + self.stems[tail] for stem, tail in parts)))
         codes = [b"".join(map(self.kept.__getitem__, words)) for words in split]
-        for kept, added in ((self.kept, new), (self.stems, stems)):
-            if len(kept) > KEPT_WORDS:
+        for kept, added, most in ((self.kept, new, KEPT_WORDS), (self.stems, stems, KEPT_STEMS)):
+            if len(kept) > most:
                 for word in added:
                     del kept[word]
         return codes
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word.  Plain words are encoded together, which is
+        faster, and parted where a token ends a word."""
+        plain, codes = [w for w in words if w.isalpha()], {}
+        for at in range(0, len(plain), 2000):
+            part = plain[at : at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+            if len(ends) == len(part):
+                codes.update(zip(part, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+        rest = [w for w in words if w not in codes]
+        codes.update(zip(rest, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        return [codes[w] for w in words]
+
 
 def _stem(word: str) -> tuple[str, str]:
     """A word in lower case and the marks after it, where the tokenizer, which
@@ -63,7 +81,8 @@ def _stem(word: str) -> tuple[str, str]:
     stem = word.rstrip(MARKS)
     if not stem[-1:].isalpha() or "\u03a3" in stem:  # a capital sigma's lower case depends on its place
         return word, ""
-    return stem.lower(), word[len(stem) :]
+    lower = stem.lower()
+    return word if lower == word else lower, word[len(stem) :]
 
 
 @lru_cache(maxsize=2)
@@ -226,6 +245,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, length_col: str =
     keys = table[:, 0] << 44 | table[:, 1]
 
     def look_up(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        _words.cache_clear()  # these workers encoded the texts and still hold their words
         w, r = lengths.to_numpy(np.int64), ranks.to_numpy(np.int64)
         row = table[np.searchsorted(keys, w << 44 | r, side="right") - 1]
         return pd.DataFrame({"sequence_id": row[:, 2] + r - row[:, 1], "offset": row[:, 3]})

@@ -112,6 +112,13 @@ def repeated_in(parts: list[bytes], span: int = SPAN) -> list[list[tuple[int, in
     return found
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """The batches in smaller ones, as each document gives many rows."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -129,7 +136,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed:
     given = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows: dict[tuple, list[int]] = {}
             for doc, row, text in zip(batch["id"], batch["row"], batch["text"]):
                 data = text.encode()
@@ -149,7 +156,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed:
     wanted = stage(wanted.groupBy("_row").agg(F.collect_list("w").alias("wanted")), "repeats")
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _slices(batches):
             rows = []
             for text, some in zip(batch["text"], batch["wanted"]):
                 data = text.encode()

@@ -30,7 +30,7 @@ BEGINNINGS = (4, 5, 6, 7)
 TRAINING_ROWS = 6_000
 FEATURES = 300
 #: Words whose features a worker remembers.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 150_000
 #: Expected severity from which a document counts as toxic.
 TOXIC_FROM = 0.5
 
