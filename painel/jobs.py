@@ -9,6 +9,8 @@ Jobs that write tables write under :func:`painel.session.output_root`.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from .functions.filenames import measure_from_name, period_from_name
 from .functions.labels import format_report as _format_report
 from .operators import consolidate, filters, geography, ingest, reports, sampling, stats
 from .plans import export, loads, serving
-from .plans.store import LEDGER, REJECTS, Store, read_fact_files
+from .plans.store import LEDGER, REJECTS, SAMPLE, Store, read_fact_files
 from .plans.store import write_fact as _write_fact
-from .session import join, new_run_dir
+from .session import join, new_run_dir, output_root
 from .sources.manifest import extraction_manifest
 from .sources.manifest import missing_extractions as _missing
 from .sources.tables import read_fact, read_geography, read_ledger, read_reports, table_path
@@ -377,13 +379,17 @@ def write_fact(spark: SparkSession, folder: str) -> DataFrame:
     return written
 
 
+def _serving_store(spark: SparkSession, folder: str) -> Store:
+    """Where the serving copy of a table folder lies, for all jobs and runs."""
+    return Store(spark, join(output_root(spark), "serving", hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]))
+
+
 def serving_extract(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.serving_extract(_store(spark, "serving_extract"), read_fact(spark, folder), 50_000, 42)
+    return serving.serving_extract(_serving_store(spark, folder), read_fact(spark, folder), 50_000, 42)
 
 
 def open_fact(spark: SparkSession, folder: str) -> DataFrame:
-    fallback = join(new_run_dir(spark, "open_fact"), "amostra")
-    return serving.open_fact(spark, table_path(folder, C.FACT_TABLE), fallback)
+    return serving.open_fact(spark, table_path(folder, C.FACT_TABLE), _serving_store(spark, folder).path(SAMPLE))
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:

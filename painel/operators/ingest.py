@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from .. import columns as C
 from .consolidate import merge_measures
-from .geography import sized_broadcast
 from ..functions.filenames import measure_from_name, period_from_name
 from ..functions.numbers import parse_number
 from ..session import ensure_checkpoint_dir
@@ -452,7 +451,7 @@ def ingest_reports(
     # broadcast only after its size is checked.  Each read file gets its rank
     # in file-name order, so the load order fits in one 64-bit number.
     read = chosen.where(F.col("read")).select(*VERSION)
-    read = sized_broadcast(read.withColumn("_file_rank", F.row_number().over(Window.orderBy("file")).cast("bigint")))
+    read = read.withColumn("_file_rank", F.row_number().over(Window.orderBy("file")).cast("bigint"))
     needed = cells.select(*VERSION, "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, C.PERIODO, "measure", "value")
     routed = route_measures(needed.join(read, VERSION), loaded_at).withColumn("_order", packed_order())
     enriched = enrich_rows(routed, geography)

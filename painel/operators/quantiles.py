@@ -10,11 +10,6 @@ sorted, each bucket in its own task.
 
 The bucket is a pure function of the value, so a recomputed task assigns
 the same buckets; nothing depends on partition ids or sampling.
-
-When a HyperLogLog estimate shows that every group has at most
-``DISTINCT_LIMIT`` distinct values, Spark's exact ``percentile`` and
-``mode`` aggregates are used instead: their buffers hold one entry per
-distinct value, which that check bounds.
 """
 
 from __future__ import annotations
@@ -42,35 +37,6 @@ def monotone_bucket(v: Column) -> Column:
     )
 
 
-# Largest number of distinct values per group for the single-aggregate path.
-DISTINCT_LIMIT = 1_000_000
-
-
-def distinct_values_bounded(df: DataFrame, v: str, groups: Sequence[str] = (), limit: int = DISTINCT_LIMIT) -> bool:
-    """True when an estimate (2 % relative error, with a 20 % margin) puts
-    every group's distinct values of ``v`` under ``limit``."""
-    per_group = df.where(F.col(v).isNotNull()).groupBy(*groups).agg(F.approx_count_distinct(v, 0.02).alias("_d"))
-    worst = per_group.agg(F.max("_d")).first()[0]
-    return worst is None or worst * 1.2 <= limit
-
-
-def buffered_quantiles(df: DataFrame, v: str, probs: Mapping[str, float], groups: Sequence[str] = (),
-                       with_mode: bool = False) -> DataFrame:
-    """Exact interpolated quantiles (and the smallest most frequent value)
-    in one aggregation; only for inputs that passed
-    :func:`distinct_values_bounded`."""
-    names = list(probs)
-    aggs = [F.percentile(F.col(v), F.array(*[F.lit(float(probs[n])) for n in names])).alias("_qs"),
-            F.count(F.col(v)).alias("_n")]
-    if with_mode:
-        aggs.append(F.mode(F.col(v), deterministic=True).alias("mode"))
-    out = df.where(F.col(v).isNotNull()).groupBy(*groups).agg(*aggs).where(F.col("_n") > 0)
-    cols = [*groups, "_n", *[F.col("_qs")[i].alias(n) for i, n in enumerate(names)]]
-    if with_mode:
-        cols.append("mode")
-    return out.select(*cols)
-
-
 def _group_key(df: DataFrame, groups: Sequence[str]) -> tuple[DataFrame, list[str]]:
     if groups:
         return df, list(groups)

@@ -266,36 +266,21 @@ def top_by_top(fact: DataFrame, n_states: int = 10, n_subgroups: int = 10) -> Da
     """Approved count per (uf, subgroup) within the leading states and the
     leading subgroups (both ranked by positive count, ties by name).
 
-    The fact rows are aggregated once per (uf, subgroup); both rankings and
-    the final selection work on that aggregate, and the two top lists (at
-    most ``n`` rows each) are broadcast into semi-joins.
+    The fact rows are read and aggregated once per (uf, subgroup); both
+    rankings are windows over that small result.
     """
-    pairs = fact.groupBy(C.UF, C.SUBGRUPO).agg(
-        _sum0(C.QTD, "bigint").alias("total"),
-        F.sum(F.when(F.col(C.QTD) > 0, F.col(C.QTD))).alias("_pos"),
-    )
-    lead_sub = (
-        pairs.groupBy(C.SUBGRUPO)
-        .agg(F.sum("_pos").alias("_s"))
-        .where(F.col("_s").isNotNull())
-        .orderBy(F.col("_s").desc(), F.col(C.SUBGRUPO).asc())
-        .limit(n_subgroups)
-        .select(C.SUBGRUPO)
-    )
-    lead_uf = (
-        pairs.where(C.known(C.UF))
-        .groupBy(C.UF)
-        .agg(F.sum("_pos").alias("_s"))
-        .where(F.col("_s").isNotNull())
-        .orderBy(F.col("_s").desc(), F.col(C.UF).asc())
-        .limit(n_states)
-        .select(C.UF)
-    )
-    return (
-        pairs.join(F.broadcast(lead_uf), C.UF, "left_semi")
-        .join(F.broadcast(lead_sub), C.SUBGRUPO, "left_semi")
-        .select(C.UF, C.SUBGRUPO, "total")
-    )
+    positive = F.sum(F.when(F.col(C.QTD) > 0, F.col(C.QTD)))
+    pairs = fact.groupBy(C.UF, C.SUBGRUPO).agg(_sum0(C.QTD, "bigint").alias("total"), positive.alias("_pos"))
+    pairs = pairs.withColumns({
+        "_state": F.when(C.known(C.UF), F.sum("_pos").over(Window.partitionBy(C.UF))),
+        "_subgroup": F.sum("_pos").over(Window.partitionBy(C.SUBGRUPO)),
+    })
+    place = {"_uf_rank": ("_state", C.UF), "_sub_rank": ("_subgroup", C.SUBGRUPO)}
+    ranked = pairs.withColumns({
+        name: F.dense_rank().over(Window.orderBy(F.desc_nulls_last(total), key)) for name, (total, key) in place.items()
+    })
+    leading = (F.col("_uf_rank") <= n_states) & (F.col("_sub_rank") <= n_subgroups)
+    return ranked.where(leading & F.col("_state").isNotNull() & F.col("_subgroup").isNotNull()).select(C.UF, C.SUBGRUPO, "total")
 
 
 def heatmap_matrix(cells: DataFrame) -> DataFrame:
@@ -306,16 +291,12 @@ def heatmap_matrix(cells: DataFrame) -> DataFrame:
     are gathered into one map (at most n_subgroups entries) and expanded over
     the sorted list of subgroups present in the input.
     """
-    subgroups = sorted(r[0] for r in cells.select(C.SUBGRUPO).distinct().collect())
-    sub_array = F.array(*[F.lit(s) for s in subgroups]) if subgroups else F.array().cast("array<string>")
-    per_uf = cells.groupBy(C.UF).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col(C.SUBGRUPO), F.col("total")))).alias("_cells")
-    )
-    long = per_uf.select(
-        C.UF,
-        F.posexplode(sub_array).alias("_pos", C.SUBGRUPO),
-        "_cells",
+    subgroups = F.array_sort(F.collect_set(C.SUBGRUPO).over(Window.partitionBy()))
+    per_uf = cells.withColumn("_subgroups", subgroups).groupBy(C.UF).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col(C.SUBGRUPO), F.col("total")))).alias("_cells"),
+        F.first("_subgroups").alias("_subgroups"),
     )
+    long = per_uf.select(C.UF, F.posexplode("_subgroups").alias("_pos", C.SUBGRUPO), "_cells")
     return long.select(
         C.UF,
         C.SUBGRUPO,

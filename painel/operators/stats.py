@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import columns as C
+from ..session import stage
 from . import quantiles as Q
 
 VALUE = "_v"
@@ -98,19 +99,10 @@ def shape_stats(fact: DataFrame, m: str = C.QTD) -> DataFrame:
     return r.select(skew.alias("skewness"), kurt.alias("kurtosis"))
 
 
-# Session setting choosing how order statistics are computed: 'auto' uses one
-# exact aggregation when the distinct values are provably few, else the
-# bucketed ranks; 'buffer' and 'buckets' force one of the two.
-ORDER_METHOD_CONF = "painel.stats.orderMethod"
-
-
 def _order_stats(values: DataFrame, groups: list[str], probs: dict[str, float], with_mode: bool) -> DataFrame:
-    method = values.sparkSession.conf.get(ORDER_METHOD_CONF, "auto")
-    if method not in ("auto", "buffer", "buckets"):
-        raise ValueError(f"{ORDER_METHOD_CONF} must be auto, buffer or buckets")
-    if method == "buffer" or (method == "auto" and Q.distinct_values_bounded(values, VALUE, groups)):
-        return Q.buffered_quantiles(values, VALUE, probs, groups, with_mode)
-    counted = Q.value_counts(values, VALUE, groups)
+    """Exact quantiles and mode from the distinct values and their counts,
+    which are worked out once."""
+    counted = stage(Q.value_counts(values, VALUE, groups), "value-counts")
     qs = Q.exact_quantiles(values, VALUE, probs, groups, counted=counted)
     if with_mode:
         qs = qs.join(Q.mode_of(counted, VALUE, groups), groups)

@@ -39,9 +39,8 @@ def export_line(df: DataFrame) -> Column:
     return F.concat_ws(";", *fields)
 
 
-def numbered_lines(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(sorted lines, (line_no, line)) in browse order, numbered from 1.  The
-    first frame's partitions are in browse order and sorted inside."""
+def numbered_lines(df: DataFrame) -> DataFrame:
+    """(line_no, line) in browse order, numbered from 1."""
     order = [F.col(c).asc_nulls_first() for c in BROWSE_ORDER]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
@@ -55,7 +54,7 @@ def numbered_lines(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", "_first", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     # One row per partition: bounded by the partition count.
-    return ranged, ranged.join(F.broadcast(offsets), "_part").select(
+    return ranged.join(F.broadcast(offsets), "_part").select(
         (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
@@ -64,10 +63,11 @@ def numbered_lines(df: DataFrame) -> tuple[DataFrame, DataFrame]:
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write one CSV file (header first, then lines in browse order) under
     ``path`` and return its (line_no, line) rows."""
-    ranged, lines = numbered_lines(df)
+    lines = numbered_lines(df)
     spark = df.sparkSession
-    header = spark.createDataFrame([(";".join(EXPORT_COLUMNS),)], "line string")
-    # The single output file is written by one task that streams the sorted,
-    # checkpointed partitions in order; the sort itself ran in parallel.
-    header.unionByName(ranged.select("line")).coalesce(1).write.mode("overwrite").text(path)
+    header = spark.createDataFrame([(0, ";".join(EXPORT_COLUMNS))], "line_no long, line string")
+    # One file takes one task.  It sorts by the line's number, so the order
+    # doesn't depend on which partition reaches it first.
+    whole = header.unionByName(lines).repartition(1).sortWithinPartitions("line_no")
+    whole.select("line").write.mode("overwrite").text(path)
     return lines

@@ -20,10 +20,11 @@ def serving_extract(store: Store, fact: DataFrame, n: int = 50_000, seed: int =
 
 
 def open_fact(spark: SparkSession, full_path: str, fallback_path: str) -> DataFrame:
-    """The full fact table if it exists, else the sampled serving copy."""
+    """The full fact table, or the sampled serving copy where there is no such
+    path.  Any other failure to read the table is raised."""
     try:
-        df = spark.read.parquet(full_path)
-        df.schema
-        return df
-    except AnalysisException:
+        return spark.read.parquet(full_path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.read.parquet(fallback_path)

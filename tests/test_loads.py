@@ -151,3 +151,46 @@ def test_open_fact_falls_back_to_serving_copy(spark, folder, scratch_dir):
     opened = serving.open_fact(spark, os.path.join(scratch_dir, "absent"), store.path("amostra"))
     assert opened.count() == 100
     assert serving.open_fact(spark, os.path.join(folder, "producao_ambulatorial.parquet"), store.path("amostra")).count() == fact.count()
+
+
+def test_incremental_load_keeps_null_measures_of_other_months(spark, data_root, inputs, scratch_dir):
+    reports, geo, at = inputs
+    stored = read_fact(spark, os.path.join(data_root, "odd"))
+    new = ingest.ingest_reports(reports, geo, at).fact
+    out = loads.incremental_load(Store(spark, os.path.join(scratch_dir, "store")), stored, reports, geo, at)
+    months = [r[0] for r in new.select(C.PERIODO).distinct().collect()]
+    blank = lambda c: F.when(F.col(c) != "", F.col(c)).alias(c)
+    kept = stored.where(~F.col(C.PERIODO).isin(months)).select(
+        C.MUNICIPIO, blank(C.CODIGO), blank(C.UF), blank(C.REGIAO), C.SUBGRUPO, C.PERIODO, C.QTD,
+        F.round(F.col(C.VALOR).cast("decimal(38,6)"), 2).cast("decimal(18,2)").alias(C.VALOR), F.col(C.DATA).cast("timestamp_ntz").alias(C.DATA))
+    found = out.where(~F.col(C.PERIODO).isin(months)).select(kept.columns)
+    assert kept.where(F.col(C.QTD).isNull()).count() > 0
+    assert found.exceptAll(kept).count() == 0 and kept.exceptAll(found).count() == 0
+
+
+def test_serving_copy_stands_in_for_an_absent_table(spark, folder, scratch_dir):
+    import shutil
+
+    from painel import jobs
+
+    copy = os.path.join(scratch_dir, "tables")
+    os.makedirs(copy)
+    for name in os.listdir(folder):
+        if name.startswith(C.FACT_TABLE):
+            shutil.copy(os.path.join(folder, name), copy)
+            table = os.path.join(copy, name)
+    rows = jobs.open_fact(spark, copy).count()
+    jobs.serving_extract(spark, copy)
+    os.rename(table, table + ".away")
+    assert jobs.open_fact(spark, copy).count() == min(rows, 50_000)
+
+
+def test_export_file_starts_with_its_header_and_keeps_the_order(spark, folder, scratch_dir):
+    from painel.plans.export import EXPORT_COLUMNS, export_csv
+
+    lines = export_csv(read_fact(spark, folder).repartition(5), os.path.join(scratch_dir, "csv"))
+    parts = [n for n in os.listdir(os.path.join(scratch_dir, "csv")) if n.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(scratch_dir, "csv", parts[0]), encoding="utf-8") as file:
+        text = file.read()
+    assert text == "\n".join([";".join(EXPORT_COLUMNS), *(r["line"] for r in lines.orderBy("line_no").collect())]) + "\n"

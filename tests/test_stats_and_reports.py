@@ -106,11 +106,7 @@ def test_exact_quantiles_against_sorting_many_values(spark):
     rnd = random.Random(7)
     vals = [round(rnd.lognormvariate(3, 2), 2) for _ in range(5000)] + [17.0] * 2000
     df = fact(spark, [(i, 1, v) for i, v in enumerate(vals)])
-    spark.conf.set(stats.ORDER_METHOD_CONF, "buckets")
-    try:
-        q = as_dict(stats.quantiles(df, C.VALOR))
-    finally:
-        spark.conf.unset(stats.ORDER_METHOD_CONF)
+    q = as_dict(stats.quantiles(df, C.VALOR))
     xs = sorted(vals)
 
     def interp(p):
@@ -195,28 +191,26 @@ def test_sample_rows_is_exact_and_repeatable(spark):
 
 
 @pytest.mark.parametrize("m", [C.QTD, C.VALOR])
-def test_bucketed_and_single_aggregate_paths_agree(spark, data_root, m):
+def test_order_statistics_match_one_exact_aggregate(spark, data_root, m):
     import os
 
+    from pyspark.sql import functions as F
+
     from painel.sources.tables import read_fact
 
-    fact_rows = read_fact(spark, os.path.join(data_root, "odd"))
-    results = {}
-    for method in ("buckets", "buffer"):
-        spark.conf.set(stats.ORDER_METHOD_CONF, method)
-        try:
-            results[method] = (
-                [tuple(r) for r in stats.summary_table(fact_rows, m).collect()],
-                sorted(tuple(r) for r in stats.box_summary(fact_rows, m).collect()),
-            )
-        finally:
-            spark.conf.unset(stats.ORDER_METHOD_CONF)
-    def same(x, y):
-        if isinstance(x, float) and isinstance(y, float):
-            return math.isclose(x, y, rel_tol=1e-12, abs_tol=1e-9)
-        return x == y
-
-    for a, b in zip(results["buckets"], results["buffer"]):
-        assert len(a) == len(b)
-        for x, y in zip(a, b):
-            assert all(same(p, q) for p, q in zip(x, y)), (x, y)
+    rows = read_fact(spark, os.path.join(data_root, "odd"))
+    value = F.col(m).cast("double")
+    shares = F.array(*[F.lit(p) for p in (0.1, 0.25, 0.5, 0.75, 0.9)])
+    expected, mode = rows.where(value > 0).agg(F.percentile(value, shares), F.mode(value, deterministic=True)).first()
+    found = as_dict(stats.quantiles(rows, m))
+    assert all(math.isclose(found[k], x, rel_tol=1e-12) for k, x in zip(("p10", "q1", "q2", "q3", "p90"), expected))
+    assert as_dict(stats.central_tendency(rows, m))["mode"] == mode
+
+
+def test_leading_pairs_and_their_matrix_read_the_table_once(spark, data_root):
+    import os
+
+    from painel import jobs
+
+    plan = jobs.heatmap_matrix(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
