@@ -20,10 +20,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .memory import small_batches
+
 #: Comments, raw-text elements with all they hold, declarations, and tags (name, attributes).
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|title|textarea|select|iframe|svg|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>[^>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^>\"']*+)*+)>|</?[a-z][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|title|textarea|select|iframe|svg|math)\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<[!?][^<>]*+>|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<rest>[^<>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^<>\"']*+)*+)>|</?[a-z][^<>]*+>",
     re.IGNORECASE | re.DOTALL)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
@@ -219,4 +221,4 @@ def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text
     without content, have an empty text.  Repeated rows stay."""
     run = F.pandas_udf(lambda pages: pages.map(main_text).astype(object), "string")
     found = run(F.coalesce(html_col, F.lit("")))
-    return pages.withColumn("_text", found).drop(html_col, text_col).withColumnRenamed("_text", text_col)
+    return small_batches(pages).withColumn("_text", found).drop(html_col, text_col).withColumnRenamed("_text", text_col)

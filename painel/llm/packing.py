@@ -21,11 +21,13 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import stage
+from .memory import release_unused, small_batches
 
 CAPACITY = 2048
 #: Words, and words without case and marks, whose ids a worker keeps; rarer ones beyond that are encoded anew.
@@ -106,22 +108,25 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY,
     """
     end = array("I", [end_id]).tobytes()
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_unused()
         words = _words(tokenizer_file)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+            for at in range(0, batch.num_rows, 256):
+                docs, texts = (c.to_pylist() for c in batch.slice(at, 256).columns)
                 rows = []
-                for doc, ids in zip(part["id"], words.encode(part["text"].tolist())):
+                for doc, ids in zip(docs, words.encode(texts)):
                     ids += end
                     for piece, start in enumerate(range(0, len(ids) // 4, capacity)):
                         taken = ids[4 * start : 4 * (start + capacity)]
                         rows.append((doc, piece, start, len(taken) // 4, taken))
-                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+                kinds = [batch.schema.field(0).type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), kinds)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    given = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return given.mapInPandas(cut, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
+    given = small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    return given.mapInArrow(cut, f"id {kind}, piece int, start long, length long, ids binary").withColumnRenamed("id", id_col)
 
 
 def reduce_dominated(counts: dict[int, int], capacity: int) -> tuple[list[tuple[list[int], int]], dict[int, int]]:

@@ -33,11 +33,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import stage
+from .memory import release_unused, small_batches
 
 SPAN, GRAM = 400, 128
 INDEXED = 2_000
 #: Suffixes that one index holds, unless a single anchor has more.
-SUFFIXES = 60_000
+SUFFIXES = 30_000
 #: Bytes of a document that are cut into segments at a time.
 PART = 8 << 20
 
@@ -114,6 +115,7 @@ def repeated_in(parts: list[bytes], span: int = SPAN) -> list[list[tuple[int, in
 
 def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
     """The batches in smaller ones, as each document gives many rows."""
+    release_unused()
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows]
@@ -133,7 +135,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed:
     (``row_key`` of the document) and ``spans`` (array of start and end in
     bytes, which may overlap).  Documents without any are left out."""
     kind = docs.schema[id_col].dataType.simpleString()
-    given = docs.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
+    given = small_batches(docs).select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("row"), F.coalesce(text_col, F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in _slices(batches):
@@ -175,6 +177,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed:
             spans = repeated_in([r[2] for r in rows], span)
             return pd.DataFrame([(a, d, [{"start": x, "end": y} for x, y in s]) for (a, d, _), s in zip(rows, spans) if s], columns=["anchor", "digest", "spans"])
 
+        release_unused()
         rows, suffixes = [], 0
         for batch in batches:
             for row in zip(batch["anchor"], batch["digest"], batch["part"]):

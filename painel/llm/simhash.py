@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import stage
 from .components import connected_components
+from .memory import small_batches
 
 RADIUS = 3
 SHINGLE = 3
@@ -56,7 +57,7 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, id_col: str = "doc_id"
             yield pd.DataFrame({"id": batch["id"], "fingerprint": [fingerprint(t, shingle) for t in batch["text"]]})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    given = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    given = small_batches(docs).select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
     return given.mapInPandas(run, f"id {kind}, fingerprint long").withColumnRenamed("id", id_col)
 
 

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .memory import small_batches
+
 WORD = re.compile(r"[^\W\d_]+")
 BITS = 20
 BEGINNINGS = (4, 5, 6, 7)
@@ -189,9 +191,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS, id_col:
 def grade_toxicity(docs: DataFrame, model: OrdinalModel, threshold: float = TOXIC_FROM, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``severity`` (expected grade) and
     ``toxic`` (whether that reaches ``threshold``)."""
-    return docs.select(id_col, model.severity(text_col).alias("severity")).withColumn("toxic", F.col("severity") >= threshold)
+    return small_batches(docs).select(id_col, model.severity(text_col).alias("severity")).withColumn("toxic", F.col("severity") >= threshold)
 
 
 def drop_toxic(docs: DataFrame, model: OrdinalModel, threshold: float = TOXIC_FROM, text_col: str = "text") -> DataFrame:
     """``docs`` without the toxic ones."""
-    return docs.where(model.severity(text_col) < threshold)
+    return small_batches(docs).where(model.severity(text_col) < threshold)
