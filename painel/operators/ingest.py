@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from .. import columns as C
 from .consolidate import merge_measures
+from .geography import enrich_geography
 from ..functions.filenames import measure_from_name, period_from_name
 from ..functions.numbers import parse_number
-from ..session import ensure_checkpoint_dir
+from ..session import stage
 from ..functions.text import ascii_lower, clean_cell, decode_entities, split_cells, strip, strip_tags
 
 # Error texts of the portal, matched case-sensitively.
@@ -31,6 +32,8 @@ MIN_CHARS = 100
 DATA_MARKER = "munic"
 
 VERSION = ["file", "fetched_at", "_digest"]
+# Levels of the rows whose cells are loaded.
+UNPIVOTED = ["municipality", "uncoded"]
 
 # -- scan and triage ------------------------------------------------------------
 
@@ -249,14 +252,18 @@ def subgroup_columns(header: Column) -> Column:
     )
 
 
+def present_columns() -> Column:
+    """The subgroup columns of the header for which the row has a cell."""
+    return F.filter(subgroup_columns(F.col("header")), lambda j: j < F.size("cells"))
+
+
 def unpivot_rows(framed: DataFrame, keep: list[str]) -> DataFrame:
     """One row per subgroup cell of each municipality or uncoded row.  Short
     rows emit only the cells they have; surplus cells are ignored."""
     level, code, name = classify(F.col("cells"))
     rows = framed.select(*keep, "header", "cells", level.alias("level"), code.alias(C.CODIGO), name.alias(C.MUNICIPIO))
-    rows = rows.where(F.col("level").isin("municipality", "uncoded"))
-    present = F.filter(subgroup_columns(F.col("header")), lambda j: j < F.size("cells"))
-    cells = rows.select(*keep, C.CODIGO, C.MUNICIPIO, "header", "cells", F.explode(present).alias("col"))
+    rows = rows.where(F.col("level").isin(*UNPIVOTED))
+    cells = rows.select(*keep, C.CODIGO, C.MUNICIPIO, "header", "cells", F.explode(present_columns()).alias("col"))
     return cells.select(
         *keep,
         F.col("col").cast("int").alias("col"),
@@ -296,19 +303,25 @@ def route_measures(cells: DataFrame, loaded_at) -> DataFrame:
 
 
 def spread(reports: DataFrame) -> DataFrame:
-    """Hash-partition report rows by version when the input has fewer
-    partitions than the cluster has cores, so files are parsed in parallel.
-    The partitioning is a function of the version, so retries repeat it."""
-    spark = reports.sparkSession
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        if reports.rdd.getNumPartitions() >= cores:
-            return reports
-    except Exception:
-        # Sessions without direct access to the cluster context (such as
-        # remote clients) size the spread by the shuffle setting.
-        cores = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return reports.repartition(cores, "file", "fetched_at")
+    """Deal report rows evenly to tasks, as one input file may hold them all
+    and parsing is the expensive part."""
+    return reports.repartition(int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def report_cells(payloads: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """The parsed cells of the given payloads, with their version."""
+    framed = frame_lines(payloads, min_chars, keep=VERSION + [C.PERIODO, "measure"])
+    cells = normalize_numbers(unpivot_rows(framed, VERSION + [C.PERIODO, "measure", "line"]))
+    return cells.select(*VERSION, C.PERIODO, "measure", "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, "value")
+
+
+def count_cells(payloads: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+    """How many cells ``report_cells`` gives for each version (``_n_cells``),
+    from its lines alone."""
+    framed = frame_lines(payloads, min_chars, keep=VERSION)
+    level, _, _ = classify(F.col("cells"))
+    lines = framed.where(level.isin(*UNPIVOTED)).select(*VERSION, F.size(present_columns()).alias("_n"))
+    return lines.groupBy(*VERSION).agg(F.sum("_n").alias("_n_cells"))
 
 
 def parse_reports(
@@ -316,19 +329,15 @@ def parse_reports(
     encoding: str = "utf-8",
     min_chars: int = MIN_CHARS,
     marker: str = DATA_MARKER,
-    materialize: bool = True,
-):
-    """Parse every landed file version.
-
-    Returns ``(versions, cells)``: one row per distinct file version with its
-    reject reason (NULL when usable, before the superseded rule), and the
-    parsed cells of every version that got as far as unpivoting.  Exact
-    repeated input rows share a version; their cells repeat but never change
-    a merge, and per-version counts are taken once.
-
-    With ``materialize`` the payloads and the cells are checkpointed (to the
-    session's checkpoint folder) so that the later branches of a load read
-    them instead of parsing the reports again.
+) -> tuple[DataFrame, DataFrame]:
+    """Judge every landed file version.
+
+    Returns ``(versions, payloads)``: one row per distinct file version with its
+    reject reason (NULL when usable, before the superseded rule) and its count
+    of cells (``registros``), and the crosstab text of the versions worth
+    parsing.  Exact repeated input rows share a version; their payloads repeat
+    but never change a merge, and counts are taken once.  Both tables are
+    staged, so the later branches of a load don't decode the reports again.
     """
     scanned = scan_reports(spread(reports), encoding, keep_digest=True)
     tagged = with_payloads(
@@ -343,68 +352,40 @@ def parse_reports(
         F.col("table_payload").isNotNull().alias("_has_table"),
         F.when(parse_me, payload).alias("payload"),
     ).withColumn("_payload_len", F.length(F.col("payload")))
-    if materialize:
-        ensure_checkpoint_dir(reports.sparkSession)
-        tagged = tagged.checkpoint()
-    framed = frame_lines(tagged, min_chars, keep=VERSION + [C.PERIODO, "measure"])
-    cells = normalize_numbers(unpivot_rows(framed, VERSION + [C.PERIODO, "measure", "line"]))
-    cells = cells.select(*VERSION, C.PERIODO, "measure", "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, "value")
-    if materialize:
-        cells = cells.checkpoint()
-    counts = cells.groupBy(*VERSION).agg(F.count(F.lit(1)).alias("_n_cells"))
+    tagged = stage(tagged, "reports")
+    payloads = tagged.where("payload is not null").select(*VERSION, C.PERIODO, "measure", "payload")
     # Exact repeated input rows are one version; their cells are counted once.
     meta = [*VERSION, "http_status", "status", C.PERIODO, "measure", "kind", "_payload_len", "_has_table"]
-    versions = (
-        tagged.groupBy(*meta)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .join(counts, VERSION, "left")
-        .withColumn("_n_cells", F.col("_n_cells") / F.col("_copies"))
-    )
+    parsed = tagged.where("payload is not null").groupBy(*VERSION).agg(F.count(F.lit(1)).alias("_parsed"))
+    counts = count_cells(payloads, min_chars).join(parsed, VERSION)
+    counts = counts.select(*VERSION, (F.col("_n_cells") / F.col("_parsed")).cast("bigint").alias("_n_cells"))
+    versions = tagged.select(*meta).distinct().join(counts, VERSION, "left")
+    registros = F.coalesce(F.col("_n_cells"), F.lit(0).cast("bigint"))
     reason = (
         F.when(F.col("status") != "ok", F.col("status"))
         .when(F.col(C.PERIODO).isNull(), F.lit("no_period"))
         .when(F.col("measure").isNull(), F.lit("no_measure"))
         .when((F.col("kind") == "html") & ~F.col("_has_table"), F.lit("no_table"))
         .when(F.col("_payload_len") < min_chars, F.lit("too_short"))
-        .when(F.coalesce(F.col("_n_cells"), F.lit(0)) == 0, F.lit("no_rows"))
+        .when(registros == 0, F.lit("no_rows"))
     )
-    versions = versions.withColumn("reason", reason).withColumn(
-        "registros", F.coalesce(F.col("_n_cells"), F.lit(0)).cast("bigint")
-    )
-    return versions, cells
+    versions = versions.withColumn("reason", reason).withColumn("registros", registros).drop("_n_cells")
+    return stage(versions, "versions"), payloads
 
 
 def choose_versions(versions: DataFrame) -> DataFrame:
     """Final reason per version: usable versions other than the latest one of
     their file name become 'superseded'; ``read`` marks the versions loaded."""
-    latest = Window.partitionBy("file").orderBy(F.col("fetched_at").desc(), F.col("_digest").desc())
-    usable = versions.where(F.col("reason").isNull()).withColumn("_r", F.row_number().over(latest))
-    usable = usable.select(*VERSION, (F.col("_r") == 1).alias("read"))
-    return versions.join(usable, VERSION, "left").select(
-        *[c for c in versions.columns if c != "reason"],
-        F.when(F.col("reason").isNotNull(), F.col("reason"))
-        .when(~F.col("read"), F.lit("superseded"))
-        .alias("reason"),
-        F.coalesce(F.col("read"), F.lit(False)).alias("read"),
-    )
+    usable = F.col("reason").isNull()
+    latest = Window.partitionBy("file", usable).orderBy(
+        F.col("fetched_at").desc(), F.col("_digest").desc(), F.col("http_status").desc())
+    ranked = versions.withColumn("_rank", F.row_number().over(latest))
+    ranked = ranked.withColumn("reason", F.when(usable & (F.col("_rank") > 1), F.lit("superseded")).otherwise(F.col("reason")))
+    return ranked.withColumn("read", F.col("reason").isNull()).drop("_rank")
 
 
 # -- whole ingestion ------------------------------------------------------------
 
-_LINE_BITS = 24
-_COL_BITS = 16
-
-
-def packed_order() -> Column:
-    """(file rank, line, col) packed into one long, ordered like the triple.
-    Fails loudly if a report has more lines or columns than the bits hold."""
-    line, col = F.col("line").cast("bigint"), F.col("col").cast("bigint")
-    packed = (
-        F.shiftleft(F.col("_file_rank"), _LINE_BITS + _COL_BITS) + F.shiftleft(line, _COL_BITS) + col
-    )
-    too_big = (line >= (1 << _LINE_BITS)) | (col >= (1 << _COL_BITS)) | (F.col("_file_rank") >= (1 << 23))
-    return F.when(too_big, F.raise_error(F.lit("report too large for the packed load order"))).otherwise(packed)
-
 
 def load_order() -> Column:
     """Load order of parsed cells: file name, then line, then column."""
@@ -445,17 +426,11 @@ def ingest_reports(
     order (file, line, col).  With ``merge=False`` the fact rows are the
     routed, enriched cells before the merge.
     """
-    versions, cells = parse_reports(reports, encoding, min_chars)
+    versions, payloads = parse_reports(reports, encoding, min_chars)
     chosen = choose_versions(versions)
-    # One row per report version read: bounded by the number of files, and
-    # broadcast only after its size is checked.  Each read file gets its rank
-    # in file-name order, so the load order fits in one 64-bit number.
-    read = chosen.where(F.col("read")).select(*VERSION)
-    read = read.withColumn("_file_rank", F.row_number().over(Window.orderBy("file")).cast("bigint"))
-    needed = cells.select(*VERSION, "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, C.PERIODO, "measure", "value")
-    routed = route_measures(needed.join(read, VERSION), loaded_at).withColumn("_order", packed_order())
-    enriched = enrich_rows(routed, geography)
-    fact = merge_measures(enriched, order="_order") if merge else enriched
+    read = payloads.join(chosen.where("read").select(*VERSION), VERSION, "left_semi")
+    enriched = enrich_geography(route_measures(report_cells(read, min_chars), loaded_at), geography)
+    fact = merge_measures(enriched, order=load_order()) if merge else enriched
     fact = fact.select(*[F.col(f.name).cast(f.dataType) for f in C.LOADED_FACT_SCHEMA.fields])
     rejects = chosen.where(F.col("reason").isNotNull()).select("file", "fetched_at", "reason").distinct()
     stamp = F.lit(loaded_at).cast("timestamp_ntz") if not isinstance(loaded_at, Column) else loaded_at
@@ -467,9 +442,3 @@ def ingest_reports(
         stamp.alias(C.DATA),
     )
     return Ingested(fact, enriched, rejects, ledger, chosen)
-
-
-def enrich_rows(rows: DataFrame, geography: DataFrame) -> DataFrame:
-    from .geography import enrich_geography
-
-    return enrich_geography(rows, geography)
