@@ -13,6 +13,12 @@ def _smallest(links: DataFrame) -> DataFrame:
     return stage(links.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("n"), F.least("a", "m").alias("m")), "components")
 
 
+def _unsettled(links: DataFrame) -> int:
+    """How many nodes link to two others, or are linked to and link on themselves."""
+    ends = links.unionByName(links.select(F.col("b").alias("a"), "b"))
+    return ends.groupBy("a").agg((F.min("b") != F.max("b")).alias("open")).where("open").count()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
@@ -28,8 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("a", "b").where("a != b")
     links = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    seen = None
-    while True:
+    while _unsettled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.where("b > a").join(_smallest(both), F.col("a") == F.col("n")).select(F.col("b").alias("a"), F.col("m").alias("b"))
         # A node that is the smallest around keeps its links; the others' links now point at m.
@@ -37,7 +42,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(_smallest(large), F.col("a") == F.col("n"))
         small = small.select(F.explode(F.array(F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("l"))
         links = stage(small.select("l.*").where("a != b").distinct(), "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        seen = now
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
