@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from . import columns as C
 from .functions.filenames import measure_from_name, period_from_name
 from .functions.labels import format_report as _format_report
-from .operators import consolidate, filters, geography, ingest, reports, sampling, stats
+from .operators import consolidate, filters, geography, ingest, pages, reports, sampling, stats
 from .plans import export, loads, serving
 from .plans.store import LEDGER, REJECTS, SAMPLE, Store, read_fact_files
 from .plans.store import write_fact as _write_fact
@@ -125,6 +125,29 @@ def search_municipality(spark: SparkSession, folder: str) -> DataFrame:
     return filters.search_municipality(read_fact(spark, folder), "")
 
 
+def filter_multi_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """One region in the same month of two years."""
+    return filters.filter_multi(read_fact(spark, folder), regioes=["Nordeste"], periodos=["2024-03", "2025-03"])
+
+
+def search_municipality_text(spark: SparkSession, folder: str) -> DataFrame:
+    return filters.search_municipality(read_fact(spark, folder), "são")
+
+
+def home_page(spark: SparkSession, folder: str) -> DataFrame:
+    """The home page for two regions and two large subgroups."""
+    subgroups = ["0202 Análises de amostras clínicas", "0301 Consultas e atendimentos"]
+    return pages.home_page(filters.filter_multi(read_fact(spark, folder), regioes=["Nordeste", "Sudeste"], subgrupos=subgroups))
+
+
+def statistics_page(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.statistics_page(read_fact(spark, folder), C.VALOR)
+
+
+def monthly_variation(spark: SparkSession, folder: str) -> DataFrame:
+    return pages.monthly_variation(read_fact(spark, folder))
+
+
 def active_rows(spark: SparkSession, folder: str) -> DataFrame:
     return filters.active_rows(read_fact(spark, folder), C.QTD)
 

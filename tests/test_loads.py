@@ -70,6 +70,27 @@ def test_resume_load_skips_loaded_files(spark, folder, inputs, scratch_dir):
     assert second.count() == 0
 
 
+def test_resume_load_repeats_a_run_that_stopped_before_its_ledger(spark, folder, inputs, scratch_dir, monkeypatch):
+    reports, geo, at = inputs
+    store = Store(spark, os.path.join(scratch_dir, "store"))
+    unlogged = read_ledger(spark, folder).limit(0)
+    append = Store.append_missing
+
+    def stop_at_ledger(self, df, table, partition_by=None):
+        if table == LEDGER:
+            raise RuntimeError("stopped")
+        append(self, df, table, partition_by)
+
+    monkeypatch.setattr(Store, "append_missing", stop_at_ledger)
+    with pytest.raises(RuntimeError):
+        loads.resume_load(store, reports, unlogged, geo, at)
+    monkeypatch.undo()
+    new = loads.resume_load(store, reports, unlogged, geo, at)
+    assert diff_rows(rows(store.read(FACT, C.LOADED_FACT_SCHEMA)), rows(new)) == []
+    assert store.read(REJECTS).count() == store.read(REJECTS).distinct().count()
+    assert store.read(LEDGER).count() > 0
+
+
 def test_staged_load_first_load_wins(spark, inputs, scratch_dir):
     reports, geo, at = inputs
     new = ingest.ingest_reports(reports, geo, at).fact.where(F.col(C.QTD) > 0).limit(1).first()
