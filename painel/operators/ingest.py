@@ -308,17 +308,15 @@ def spread(reports: DataFrame) -> DataFrame:
     return reports.repartition(int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def report_cells(payloads: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The parsed cells of the given payloads, with their version."""
-    framed = frame_lines(payloads, min_chars, keep=VERSION + [C.PERIODO, "measure"])
+def report_cells(framed: DataFrame) -> DataFrame:
+    """The parsed cells of the given report lines, with their version."""
     cells = normalize_numbers(unpivot_rows(framed, VERSION + [C.PERIODO, "measure", "line"]))
     return cells.select(*VERSION, C.PERIODO, "measure", "line", "col", C.CODIGO, C.MUNICIPIO, C.SUBGRUPO, "value")
 
 
-def count_cells(payloads: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
+def count_cells(framed: DataFrame) -> DataFrame:
     """How many cells ``report_cells`` gives for each version (``_n_cells``),
     from its lines alone."""
-    framed = frame_lines(payloads, min_chars, keep=VERSION)
     level, _, _ = classify(F.col("cells"))
     lines = framed.where(level.isin(*UNPIVOTED)).select(*VERSION, F.size(present_columns()).alias("_n"))
     return lines.groupBy(*VERSION).agg(F.sum("_n").alias("_n_cells"))
@@ -332,12 +330,12 @@ def parse_reports(
 ) -> tuple[DataFrame, DataFrame]:
     """Judge every landed file version.
 
-    Returns ``(versions, payloads)``: one row per distinct file version with its
+    Returns ``(versions, lines)``: one row per distinct file version with its
     reject reason (NULL when usable, before the superseded rule) and its count
-    of cells (``registros``), and the crosstab text of the versions worth
-    parsing.  Exact repeated input rows share a version; their payloads repeat
+    of cells (``registros``), and the data lines of the versions worth
+    parsing.  Exact repeated input rows share a version; their lines repeat
     but never change a merge, and counts are taken once.  Both tables are
-    staged, so the later branches of a load don't decode the reports again.
+    staged, so the later branches of a load don't split the reports again.
     """
     scanned = scan_reports(spread(reports), encoding, keep_digest=True)
     tagged = with_payloads(
@@ -353,11 +351,11 @@ def parse_reports(
         F.when(parse_me, payload).alias("payload"),
     ).withColumn("_payload_len", F.length(F.col("payload")))
     tagged = stage(tagged, "reports")
-    payloads = tagged.where("payload is not null").select(*VERSION, C.PERIODO, "measure", "payload")
+    lines = stage(frame_lines(tagged, min_chars, keep=VERSION + [C.PERIODO, "measure"]), "lines")
     # Exact repeated input rows are one version; their cells are counted once.
     meta = [*VERSION, "http_status", "status", C.PERIODO, "measure", "kind", "_payload_len", "_has_table"]
     parsed = tagged.where("payload is not null").groupBy(*VERSION).agg(F.count(F.lit(1)).alias("_parsed"))
-    counts = count_cells(payloads, min_chars).join(parsed, VERSION)
+    counts = count_cells(lines).join(parsed, VERSION)
     counts = counts.select(*VERSION, (F.col("_n_cells") / F.col("_parsed")).cast("bigint").alias("_n_cells"))
     versions = tagged.select(*meta).distinct().join(counts, VERSION, "left")
     registros = F.coalesce(F.col("_n_cells"), F.lit(0).cast("bigint"))
@@ -370,7 +368,7 @@ def parse_reports(
         .when(registros == 0, F.lit("no_rows"))
     )
     versions = versions.withColumn("reason", reason).withColumn("registros", registros).drop("_n_cells")
-    return stage(versions, "versions"), payloads
+    return stage(versions, "versions"), lines
 
 
 def choose_versions(versions: DataFrame) -> DataFrame:
@@ -426,10 +424,10 @@ def ingest_reports(
     order (file, line, col).  With ``merge=False`` the fact rows are the
     routed, enriched cells before the merge.
     """
-    versions, payloads = parse_reports(reports, encoding, min_chars)
+    versions, lines = parse_reports(reports, encoding, min_chars)
     chosen = choose_versions(versions)
-    read = payloads.join(chosen.where("read").select(*VERSION), VERSION, "left_semi")
-    enriched = enrich_geography(route_measures(report_cells(read, min_chars), loaded_at), geography)
+    read = lines.join(chosen.where("read").select(*VERSION), VERSION, "left_semi")
+    enriched = enrich_geography(route_measures(report_cells(read), loaded_at), geography)
     fact = merge_measures(enriched, order=load_order()) if merge else enriched
     fact = fact.select(*[F.col(f.name).cast(f.dataType) for f in C.LOADED_FACT_SCHEMA.fields])
     rejects = chosen.where(F.col("reason").isNotNull()).select("file", "fetched_at", "reason").distinct()
