@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from .memory import small_batches
 
 WORD = re.compile(r"[^\W\d_]+")
-BITS = 20
+BITS = 22
 BEGINNINGS = (4, 5, 6, 7)
 #: Labelled documents that a model is fitted on at most, and the features that it keeps.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 8_000
 FEATURES = 300
 #: Words whose features a worker remembers.
 KEPT_WORDS = 150_000
@@ -94,15 +94,15 @@ class OrdinalModel:
 def telling_features(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, most: int = FEATURES) -> np.ndarray:
     """The features with the largest chi-squared statistic between toxic and other rows."""
     size = 1 << BITS
-    inside, outside = np.zeros(size), np.zeros(size)
+    inside, outside = np.zeros(size, np.int32), np.zeros(size, np.int32)
     for (found, _), bad in zip(rows, toxic):
         (inside if bad else outside)[found] += 1
     share = toxic.mean()
-    seen = inside + outside
-    spread = np.maximum(seen * share * (1 - share), 1e-9)
-    worth = np.where(seen >= 3, (inside - seen * share) ** 2 / spread, 0)
+    common = np.flatnonzero(inside + outside >= 3)
+    inside, seen = inside[common], inside[common] + outside[common]
+    worth = (inside - seen * share) ** 2 / np.maximum(seen * share * (1 - share), 1e-9)
     best = np.argsort(-worth, kind="stable")[:most]
-    return np.sort(best[worth[best] > 0])
+    return np.sort(common[best[worth[best] > 0]])
 
 
 def severity_grades(rows: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray) -> np.ndarray:
@@ -125,7 +125,7 @@ def fit_ordinal(rows: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, l
     if levels == 0 or (grades > 0).all():
         return OrdinalModel({}, np.array([-30.0 if levels else 30.0] * max(levels, 1)))
     used = telling_features(rows, grades > 0)
-    place = np.full(1 << BITS, -1)
+    place = np.full(1 << BITS, -1, np.int32)
     place[used] = np.arange(len(used))
     kept = [place[f] >= 0 for f, _ in rows]
     row = np.repeat(np.arange(n), [k.sum() for k in kept])

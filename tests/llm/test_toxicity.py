@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from painel.llm import toxicity as tox
 
@@ -49,3 +50,17 @@ def test_without_labels_nothing_is_toxic(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert tox.drop_toxic(docs, tox.train(docs, labels)).count() == 2
     assert tox.drop_toxic(docs.limit(0), tox.train(docs.limit(0), labels)).count() == 0
+
+
+def test_a_harmless_word_shares_no_feature_with_an_insult():
+    # Both words are made up; their hashes agree in the first 20 bits.
+    assert not set(tox.word_features("sapomin")) & set(tox.word_features("blarg"))
+
+
+def test_a_model_learns_from_eight_thousand_labelled_documents(spark):
+    ids = [r["id"] for r in spark.range(8000).orderBy(F.xxhash64("id")).collect()]
+    docs = spark.createDataFrame([(i, "lovely day" if at < 6000 else "snork day") for at, i in enumerate(ids)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(at >= 6000)) for at, i in enumerate(ids)], "doc_id long, toxic int")
+    model = tox.train(docs, labels)
+    severe, harmless = model.expected(np.array([model.score("snork day"), model.score("lovely day")]))
+    assert severe >= tox.TOXIC_FROM > harmless
