@@ -14,7 +14,7 @@ import html
 import re
 from collections import deque
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|title|textarea|select|iframe|svg|math)\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^<>]*+>|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<rest>[^<>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^<>\"']*+)*+)>|</?[a-z][^<>]*+>",
     re.IGNORECASE | re.DOTALL)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
 #: Elements that don't end a block of text.
@@ -39,7 +39,7 @@ IMPLIED_END = frozenset("p li dt dd tr td th option".split())
 #: Cost of calling a block inside such an element content (positive) or boilerplate (negative).
 ELEMENT_COST = {"nav": 8, "header": 6, "footer": 8, "aside": 8, "form": 8, "button": 8, "dialog": 8, "menu": 8, "head": 20,
                 "article": -5, "main": -3}
-#: The same by words in an element's class, id or role.
+#: The same by names in an element's class, id or role.
 NAME_COST = {
     8: "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs sidebar "
        "footer cookie cookies consent gdpr notice popup modal overlay newsletter subscribe subscription signup login share sharing social related "
@@ -47,6 +47,12 @@ NAME_COST = {
     -4: "article content post entry story main body text",
 }
 COST_OF_NAME = {word: cost for cost, words in NAME_COST.items() for word in words.split()}
+#: Words that leave the meaning of a compound name to its other words, as in site-footer or post-comments.
+PLAIN = frozenset("site page global top bottom left right primary secondary inner outer wrapper wrap container box block area bar section list item items "
+                  "links link buttons button icons title header body main post posts article articles entry form".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Characters outside links from which a text can show that the form around it frames the page.
+RUNNING_TEXT = 200
 ADJACENT, SIBLING = 0.6, 0.8
 
 
@@ -60,18 +66,61 @@ class Block:
     linked: int
 
 
+    @property
+    def running(self) -> int:
+        """Characters outside links."""
+        return max(0, len(self.text) - self.linked)
+
+
 @dataclass(slots=True)
 class _Open:
     name: str
     number: int
     cost: float
-    kinds: frozenset = field(default_factory=frozenset)
+
+
+def name_cost(name: str) -> int:
+    """Cost of one class, id or role.  A compound name counts if all its words
+    agree: cookie-notice is boilerplate, has-sidebar and related-work are not."""
+    words = [w for w in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower()) if w]
+    telling = [w for i, w in enumerate(words) if w not in PLAIN and not (i and w in ("content", "text"))]
+    costs = {COST_OF_NAME.get(w, 0) for w in telling} or {min((COST_OF_NAME.get(w, 0) for w in words), default=0)}
+    return costs.pop() if len(costs) == 1 else 0
+
+
+def frames(found: list[Block], around: list[list[_Open]]) -> set[int]:
+    """Numbers of the elements that frame the page's own text, whatever their
+    names say: those around a main element, those around the longest article
+    if it has more text than any block outside it, and forms around navigation,
+    a footer or the longest text."""
+    out: set[int] = set()
+    articles: dict[int, int] = {}
+    outside: dict[int, list[_Open]] = {}
+    for block, stack in zip(found, around):
+        for depth, o in enumerate(stack):
+            if o.name == "main":
+                out.update(x.number for x in stack[:depth])
+            elif o.name in ("nav", "footer"):
+                out.update(x.number for x in stack[:depth] if x.name == "form")
+            elif o.name == "article" and o.cost < 0:
+                articles[o.number] = articles.get(o.number, 0) + block.running
+                outside[o.number] = stack[:depth]
+                break
+    if articles:
+        own = max(articles, key=articles.__getitem__)
+        if articles[own] > max((b.running for b in found if own not in b.parents), default=0):
+            out.update(o.number for o in outside[own])
+    longest = max(range(len(found)), key=lambda i: found[i].running, default=None)
+    if longest is not None and found[longest].running >= RUNNING_TEXT:
+        out.update(o.number for o in around[longest] if o.name == "form")
+    return out
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of a page in its order.  Entities are decoded and white
     space becomes one space; elements that are never closed end with their parent."""
     found: list[Block] = []
+    around: list[list[_Open]] = []
     stack = [_Open("", 0, 0.0)]
     parts: list[str] = []
     linked = number = at = 0
@@ -82,10 +131,8 @@ def blocks(page: str) -> list[Block]:
         if parts:
             text = SPACE.sub(" ", "".join(parts)).strip()
             if text:
-                # The innermost element that says something decides, but nothing inside boilerplate is content.
-                costs = [o.cost for o in stack if o.cost]
-                worst = max(costs, default=0.0)
-                found.append(Block(text, tuple(o.number for o in stack), worst if worst > 0 else min(costs, default=0.0), linked))
+                found.append(Block(text, tuple(o.number for o in stack), 0.0, linked))
+                around.append(stack[:])
             parts.clear()
         linked = 0
 
@@ -120,9 +167,10 @@ def blocks(page: str) -> list[Block]:
         number += 1
         cost = float(ELEMENT_COST.get(name, 0))
         if m["rest"] and name not in ("body", "html"):
-            for names in NAMED.findall(m["rest"]):
-                for word in re.split(r"[^a-z]+", "".join(names).lower()):
-                    own = COST_OF_NAME.get(word, 0)
+            for kind, *names in NAMED.findall(m["rest"]):
+                # A heading's id only repeats its words.
+                for word in "".join(names).split() if kind.lower() != "id" or name not in HEADINGS else ():
+                    own = name_cost(word)
                     cost = max(cost, own) if own > 0 else cost or own
         if name == "header" and any(o.name in ("article", "main") for o in stack):
             cost = 0.0
@@ -130,14 +178,22 @@ def blocks(page: str) -> list[Block]:
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     flush()
+    framing = frames(found, around)
+    for block, elements in zip(found, around):
+        # What is inside boilerplate is boilerplate too, unless that only frames the page.
+        costs = [o.cost for o in elements if o.cost < 0 or o.number not in framing]
+        worst = max(costs, default=0.0)
+        block.cost = worst if worst > 0 else min(costs, default=0.0)
     return found
 
 
 def content_cost(block: Block) -> float:
-    """How much more it costs to call a block content than boilerplate."""
+    """How much more it costs to call a block content than boilerplate.  Long
+    text outside links counts against what the elements around it say."""
     links = block.linked / max(1, len(block.text))
     length = min(len(block.text), 400) / 400
-    return block.cost + (3.0 * links if links > 0.5 else 0.0) - 0.5 - length
+    around = max(block.cost - min(block.running, 600) / 100, 0.0) if block.cost > 0 else block.cost
+    return around + (3.0 * links if links > 0.5 else 0.0) - 0.5 - length
 
 
 def edges(found: list[Block]) -> list[tuple[int, int, float]]:

@@ -49,6 +49,34 @@ def test_main_text_of_pages(spark):
     assert found[1] == "One & two Some bold text goes on. Unclosed" and found[2] == found[3] == "" and found[4] == "plain & simple"
 
 
+# Texts made up for the tests.
+TOWN = "<h1>Rain</h1><p>The river rose again.</p><p>It flooded the lower town for three days.</p>"
+TOWN_TEXT = "Rain The river rose again. It flooded the lower town for three days."
+
+
+@pytest.mark.parametrize("page", [
+    f'<div class="content has-sidebar">{TOWN}</div>',
+    f'<section id="full-text-search">{TOWN}</section>',
+    f'<article>{TOWN.replace("<h1>", "<h1 id=related-work>")}</article>',
+    f'<form action="/"><nav><a href="/">Home</a></nav><div>{TOWN}</div><footer>Foot</footer></form>',
+    f'<div class="modal"><main>{TOWN}</main></div>',
+    f'<div class="banner"><article>{TOWN}</article></div><aside><article><a href="/x">Another story</a></article></aside>',
+])
+def test_names_around_an_article_do_not_remove_it(page):
+    assert html_text.main_text(page) == TOWN_TEXT
+
+
+def test_long_text_counts_against_the_form_around_it():
+    long = "It flooded the lower town for three days. " * 8
+    assert html_text.main_text(f"<form><h1>Rain</h1><p>{long}</p></form>") == f"Rain {long.strip()}"
+    assert html_text.main_text("<form><label>Name</label><label>Password</label></form>") == ""
+
+
+@pytest.mark.parametrize("name", ["cookie-notice", "site-footer", "siteFooter", "post-comments", "sidebar-content", "related"])
+def test_names_of_boilerplate(name):
+    assert html_text.main_text(f'<article>{TOWN}</article><div class="{name}"><p>Something else on the page.</p></div>') == TOWN_TEXT
+
+
 def test_labels_have_the_least_cost():
     r = random.Random(2)
     for _ in range(200):
