@@ -36,6 +36,10 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base col embed hr param source track wbr".split())
 #: Elements whose start or whose parent's end closes an open one of the same name.
 IMPLIED_END = frozenset("p li dt dd tr td th option".split())
+#: Elements whose start closes an open paragraph, and those that a paragraph around them survives.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                           "header hgroup hr li listing main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul xmp".split())
+HOLDS_PARAGRAPH = frozenset("button caption marquee object table td th".split())
 #: Cost of calling a block inside such an element content (positive) or boilerplate (negative).
 ELEMENT_COST = {"nav": 8, "header": 6, "footer": 8, "aside": 8, "form": 8, "button": 8, "dialog": 8, "menu": 8, "head": 20,
                 "article": -5, "main": -3}
@@ -160,6 +164,12 @@ def blocks(page: str) -> list[Block]:
                     del stack[depth:]
                     break
             continue
+        if name in ENDS_PARAGRAPH:
+            for depth in range(len(stack) - 1, 0, -1):
+                if stack[depth].name == "p":
+                    del stack[depth:]
+                if depth >= len(stack) or stack[depth].name in HOLDS_PARAGRAPH:
+                    break
         if name in VOID or m["rest"].endswith("/") and name not in ELEMENT_COST:
             continue
         if name in IMPLIED_END and stack[-1].name == name:

@@ -66,6 +66,17 @@ def test_names_around_an_article_do_not_remove_it(page):
     assert html_text.main_text(page) == TOWN_TEXT
 
 
+@pytest.mark.parametrize("page", [
+    f'<p class="notice">We use cookies<article>{TOWN}</article>',
+    f'<p class="notice">We use cookies<div>{TOWN}</div>',
+    f'<p class="notice">We use cookies{TOWN}',
+    '<p class="notice">We use cookies<hr>' + TOWN_TEXT,
+    f'<table><tr><td><p class="notice">We use cookies<td>{TOWN}</table>',
+])
+def test_block_elements_end_an_open_paragraph(page):
+    assert html_text.main_text(f"<body>{page}</body>") == TOWN_TEXT
+
+
 def test_long_text_counts_against_the_form_around_it():
     long = "It flooded the lower town for three days. " * 8
     assert html_text.main_text(f"<form><h1>Rain</h1><p>{long}</p></form>") == f"Rain {long.strip()}"
