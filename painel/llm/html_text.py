@@ -24,15 +24,21 @@ from .memory import small_batches
 
 #: Comments, raw-text elements with all they hold, declarations, and tags (name, attributes).
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|title|textarea|select|iframe|svg|math)\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|title|textarea|select|iframe)\b[^<>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<[!?][^<>]*+>|<(?P<end>/?)(?P<name>[a-z][^\s/<>]*+)(?P<rest>[^<>\"']*+(?:(?:\"[^\"]*+\"|'[^']*+')[^<>\"']*+)*+)>|</?[a-z][^<>]*+>",
     re.IGNORECASE | re.DOTALL)
 NAMED = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+DRAWING_END = re.compile(r"</svg\s*>", re.IGNORECASE)
 SPACE = re.compile(r"\s+")
 
 #: Elements that don't end a block of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark meta link nobr q rp rt ruby s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup svg time tt u var wbr "
+                   # Formulas
+                   "annotation annotation-xml maction math menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow "
+                   "ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics".split())
+#: Inline elements that part the words around them.
+SPACED = frozenset("br annotation annotation-xml mspace mtd mtr".split())
 VOID = frozenset("area base col embed hr param source track wbr".split())
 #: Elements whose start or whose parent's end closes an open one of the same name.
 IMPLIED_END = frozenset("p li dt dd tr td th option".split())
@@ -128,7 +134,7 @@ def blocks(page: str) -> list[Block]:
     stack = [_Open("", 0, 0.0)]
     parts: list[str] = []
     linked = number = at = 0
-    in_link = False
+    in_link, drawings = False, True
 
     def flush() -> None:
         nonlocal linked
@@ -140,7 +146,7 @@ def blocks(page: str) -> list[Block]:
             parts.clear()
         linked = 0
 
-    for m in TOKEN.finditer(page):
+    while m := TOKEN.search(page, at):
         if m.start() > at:
             text = html.unescape(page[at : m.start()])
             parts.append(text)
@@ -154,8 +160,12 @@ def blocks(page: str) -> list[Block]:
         if name in INLINE:
             if name == "a":
                 in_link = not m["end"]
-            elif name == "br":
+            elif name in SPACED:
                 parts.append(" ")
+            elif name == "svg" and drawings and not m["end"] and not m["rest"].endswith("/"):
+                # A drawing that is never closed loses its tags only.
+                drawings = DRAWING_END.search(page, at)
+                at = drawings.end() if drawings else at
             continue
         flush()
         if m["end"]:

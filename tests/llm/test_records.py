@@ -77,6 +77,14 @@ def test_block_elements_end_an_open_paragraph(page):
     assert html_text.main_text(f"<body>{page}</body>") == TOWN_TEXT
 
 
+def test_drawings_and_formulas_do_not_remove_text():
+    assert html_text.main_text(f'<svg class="icon"/>{TOWN}') == TOWN_TEXT
+    assert html_text.main_text(f'<svg class="icon"/>{TOWN}<svg><title>Logo</title><text>Logo</text></svg>') == TOWN_TEXT
+    assert html_text.main_text(f'<svg class="icon">{TOWN}') == TOWN_TEXT
+    assert html_text.main_text(f"<svg><title/></svg>{TOWN}") == TOWN_TEXT
+    assert html_text.main_text("<p>Let <math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow></math> hold, <math/>then stop.</p>") == "Let x=2 hold, then stop."
+
+
 def test_long_text_counts_against_the_form_around_it():
     long = "It flooded the lower town for three days. " * 8
     assert html_text.main_text(f"<form><h1>Rain</h1><p>{long}</p></form>") == f"Rain {long.strip()}"
