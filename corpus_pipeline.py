@@ -30,9 +30,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Without passages of 400 bytes or more that occur twice.  What is left of
     a character that is cut through goes too, as do documents of which nothing
     is left."""
-    found = repeats.remove_repeats(docs)
-    valid = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(valid)
+    found = repeats.remove_repeats(docs, whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept").cast("string"))
     found = found.where("n_removed = 0 or octet_length(kept) > 0").withColumn("text", text)
     return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

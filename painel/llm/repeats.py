@@ -207,7 +207,7 @@ def repeated_spans(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed:
 
 
 def remove_repeats(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed: int = INDEXED,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", whole_characters: bool = False) -> DataFrame:
     """``docs`` without the bytes of every string of ``span`` bytes (of UTF-8)
     that also starts elsewhere in the table, the same document included.
 
@@ -216,6 +216,8 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed:
     replace columns of these names; the text column stays as it is.  Null
     texts count as empty, and texts shorter than ``span`` bytes stay whole.
     Repeated rows repeat each other's text; an empty table gives an empty result.
+    With ``whole_characters``, ``kept`` also lacks what is left of characters
+    that were cut through, and so is valid UTF-8; the counts stay the same.
     """
     kept = [c for c in docs.columns if c not in ("kept", "n_removed", "n_spans")]
     spans = stage(repeated_spans(docs, span, gram, indexed, id_col, text_col), "repeats")
@@ -234,6 +236,9 @@ def remove_repeats(docs: DataFrame, span: int = SPAN, gram: int = GRAM, indexed:
                         removed, end = removed + stop - end, stop
                     at = end
                 out.append(data[at:])
+                if whole_characters and count:
+                    # Only the ends of a stretch can hold parts of characters.
+                    out = [part.decode(errors="ignore").encode() for part in out]
                 rows.append((b"".join(out), removed, count))
             yield pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
