@@ -54,7 +54,7 @@ def _decode_numeric(c: Column) -> Column:
         cp = digits.cast("bigint")
         valid = (digits != "") & (cp >= 1) & (cp <= 0x10FFFF) & ~((cp >= 0xD800) & (cp <= 0xDFFF))
         char = F.decode(F.unhex(F.lpad(F.hex(cp), 8, "0")), "UTF-32")
-        return F.when(valid, F.concat(char, F.substring(p, F.length(digits) + 2, 1 << 30))).otherwise(
+        return F.when(valid, F.concat(char, F.substring(p, F.length(digits) + 2, F.length(p)))).otherwise(
             F.concat(F.lit("&#"), p)
         )
 

@@ -109,6 +109,11 @@ def test_entities_and_quoted_split(spark):
     ]
 
 
+def test_text_after_a_numeric_entity_has_no_fixed_limit(spark):
+    # A text beyond such a limit wouldn't fit into a test, so the expression is looked at.
+    assert str(1 << 30) not in str(decode_entities(F.col("s")))
+
+
 def test_triage(spark):
     body = "Município;" + "x" * 200
     rows = [
