@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import ann, html_text, mixing, packing, repeats, simhash, topk, toxicity, warc
+from . import ann, collocations, exact, html_text, mixing, packing, repeats, simhash, topk, toxicity, warc
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -90,3 +90,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, replicated to the sources' target weights and shuffled."""
     return mixing.mix_sources(_table(spark, folder, "documents"))
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of equal texts, the one that stays, and a digest of the text."""
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    return exact.exact_duplicates(_table(spark, folder, "documents"), carried=[digest])
+
+
+def leading_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, folder, "documents"))
