@@ -15,9 +15,11 @@ words.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -32,6 +34,8 @@ SHARDS = 4
 #: Slots for phrases that can grow, and as many for the longest ones.  A byte
 #: each is sent to every executor; with fewer than a tenth as many as there are words, most phrases are counted in vain.
 SLOTS = 1 << 24
+#: Slots whose counts travel together.
+BLOCK = 1 << 17
 #: The scan of slots that haven't reached the threshold.
 NEVER = 255
 #: Scores are whole numbers, this many to 2.
@@ -72,18 +76,6 @@ class _Words:
             yield length, whole, (places % np.uint64(slots)).astype(np.int64) + (slots if length == longest else 0)
 
 
-def _full_slots(counts: DataFrame, fewest: int) -> np.ndarray:
-    """The slots whose counts add up to ``fewest``.  They come as bitmaps, so
-    their size has a bound that the texts don't change."""
-    full = counts.groupBy("slot").agg(F.sum("n").alias("n")).where(F.col("n") >= fewest).select((F.col("slot") + 1).alias("slot"))
-    maps = full.groupBy(F.bitmap_bucket_number("slot").alias("at")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits"))
-    found = [np.empty(0, np.int64)]
-    for row in maps.collect():
-        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little")
-        found.append(np.flatnonzero(bits) + (row["at"] - 1) * len(bits))
-    return np.concatenate(found)
-
-
 def frequent_phrases(docs: DataFrame, longest: int = 4, fewest: int = 30, text_col: str = "text", lang_col: str = "lang",
                      slots: int = SLOTS) -> DataFrame:
     """``lang``, ``phrase`` (its words joined by spaces), its number of
@@ -97,63 +89,87 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, fewest: int = 30, text_c
     texts = spark.read.schema(dealt.schema).parquet(path)
 
     reached = np.full(2 * slots, NEVER, np.uint8)
-    counts, scan, last = [], 0, 0
+    counts = np.zeros(2 * slots, np.min_scalar_type(2 * fewest))
+    scan = last = 0
     while scan < last + SHARDS:
-        counts.append(stage(_count_slots(texts.where(F.col("shard") == scan % SHARDS), reached, scan, longest), "phrases"))
-        every = counts[0]
-        for more in counts[1:]:
-            every = every.unionByName(more)
-        full = _full_slots(every, fewest)
-        new = full[reached[full] == NEVER]
+        for row in _count_slots(texts.where(F.col("shard") == scan % SHARDS), reached, scan, longest, fewest).collect():
+            _add(counts[row["at"] :], row["counts"], fewest)
+        new = (counts == fewest) & (reached == NEVER)
         reached[new] = scan
         scan += 1
-        if (new < slots).any():
+        if new[:slots].any():
             last = scan
-    found = _count_words(texts, reached != NEVER, longest)
-    return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f")).where((F.col("f") >= fewest) | (F.col("words") == 0))
+    return _count_words(texts, reached, longest, fewest)
+
 
+def _add(counts: np.ndarray, block: bytes, fewest: int) -> None:
+    """Add a compressed block to the first counts; more than ``fewest`` needn't be told apart."""
+    more = np.frombuffer(zlib.decompress(block), counts.dtype)
+    np.minimum(counts[: len(more)] + more, fewest, out=counts[: len(more)])
 
-def _count_slots(texts: DataFrame, reached: np.ndarray, scan: int, longest: int) -> DataFrame:
-    """How many phrases due in this scan fall into each slot."""
-    shared = texts.sparkSession.sparkContext.broadcast(reached)
+
+def _count_slots(texts: DataFrame, reached: np.ndarray, scan: int, longest: int, fewest: int) -> DataFrame:
+    """How many phrases due in this scan fall into each slot, but no more than
+    ``fewest``: compressed blocks of ``counts`` and the slot ``at`` which each starts.
+    All blocks together have a size that the texts don't change."""
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
+    size, kind = len(reached), np.min_scalar_type(2 * fewest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def counted() -> pa.RecordBatch:
+        def count() -> None:
             slots, n = np.unique(np.concatenate(some), return_counts=True)
-            return pa.RecordBatch.from_pydict({"slot": slots, "n": n})
+            counts[slots] = np.minimum(counts[slots] + n, fewest)
+            some.clear()
 
-        since, some, size = shared.value, [], 0
+        since, counts, some = np.frombuffer(zlib.decompress(shared.value), np.uint8), np.zeros(size, kind), []
         for batch in batches:
             before = None
-            for length, whole, slots in _Words(batch).phrases(longest, len(since) // 2):
+            for length, whole, slots in _Words(batch).phrases(longest, size // 2):
                 # Both parts must have reached the threshold in an earlier scan, at most SHARDS scans ago.
                 due = whole & (scan < SHARDS)
                 if length > 1:
                     start = np.maximum(before[:-1], before[1:]).astype(np.int64) + 1
                     due = whole & (start <= scan) & (scan < start + SHARDS)
                 some.append(slots[due])
-                size += len(some[-1])
                 before = since[slots]
-            if size > 1 << 21:
-                yield counted()
-                some, size = [], 0
-        if size:
-            yield counted()
+            if sum(map(len, some)) > 1 << 21:
+                count()
+        if some:
+            count()
+        for at in range(0, size, BLOCK):
+            if counts[at : at + BLOCK].any():
+                yield pa.RecordBatch.from_pydict({"at": [at], "counts": [zlib.compress(counts[at : at + BLOCK].tobytes(), 1)]})
+
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        at, counts = None, np.zeros(BLOCK, kind)
+        for batch in batches:
+            for start, block in zip(batch["at"], batch["counts"]):
+                if start != at:
+                    if at is not None:
+                        yield pd.DataFrame({"at": [at], "counts": [zlib.compress(counts.tobytes(), 1)]})
+                    at, counts = start, np.zeros(min(BLOCK, size - start), kind)
+                _add(counts, block, fewest)
+        if at is not None:
+            yield pd.DataFrame({"at": [at], "counts": [zlib.compress(counts.tobytes(), 1)]})
 
-    return texts.select("lang", "text").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    blocks = texts.select("lang", "text").mapInArrow(run, "at long, counts binary")
+    merged = stage(blocks.repartition("at").sortWithinPartitions("at").mapInPandas(merge, "at long, counts binary"), "phrases")
+    shared.destroy()
+    return merged
 
 
-def _count_words(texts: DataFrame, full: np.ndarray, longest: int) -> DataFrame:
-    """The phrases of full slots and all words, counted by batch."""
-    shared = texts.sparkSession.sparkContext.broadcast(full)
+def _count_words(texts: DataFrame, reached: np.ndarray, longest: int, fewest: int) -> DataFrame:
+    """The frequent phrases, of which each has a full slot, and all words together."""
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress((reached != NEVER).tobytes(), 1))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = np.frombuffer(zlib.decompress(shared.value), bool)
         for batch in batches:
             given = _Words(batch)
             totals = np.bincount(given.lang[given.whole], minlength=len(given.langs))
             rows = [(lang, "", 0, n) for lang, n in zip(given.langs, totals.tolist())]
-            for length, whole, slots in given.phrases(longest, len(shared.value) // 2):
-                at = np.flatnonzero(whole & shared.value[slots])
+            for length, whole, slots in given.phrases(longest, len(full) // 2):
+                at = np.flatnonzero(whole & full[slots])
                 # Numbers the distinct phrases, one more word at a time.
                 number = given.lang[at].astype(np.int64)
                 for i in range(length):
@@ -164,7 +180,11 @@ def _count_words(texts: DataFrame, full: np.ndarray, longest: int) -> DataFrame:
                     rows.append((given.langs[given.lang[start]], phrase, length, times))
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "phrase", "words", "n"])
 
-    return texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words long, n long")
+    found = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words long, n long")
+    found = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))
+    found = stage(found.where((F.col("f") >= fewest) | (F.col("words") == 0)), "phrases")
+    shared.destroy()
+    return found
 
 
 def score_cuts(phrases: DataFrame) -> DataFrame:
@@ -211,7 +231,7 @@ def collocations(docs: DataFrame, longest: int = 4, fewest: int = 30, percent: i
     count as often as they occur, other columns are ignored, and texts without phrases, like
     empty tables, give an empty result.
     """
-    phrases = stage(frequent_phrases(docs, longest, fewest, text_col, lang_col, slots), "phrases")
+    phrases = frequent_phrases(docs, longest, fewest, text_col, lang_col, slots)
     scored = score_cuts(phrases).join(inside_longer(phrases, percent), ["lang", "phrase"], "left_anti")
     order = [F.col("score").desc(), F.col("f").desc(), F.col("phrase")]
     # Each language is first cut down in parts, so that none is sorted in one task.
