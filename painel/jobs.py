@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from . import columns as C
 from .functions.filenames import measure_from_name, period_from_name
 from .functions.labels import format_report as _format_report
-from .operators import consolidate, filters, geography, ingest, pages, reports, sampling, stats
+from .operators import audit, consolidate, filters, forecast, geography, ingest, pages, reports, sampling, stats
 from .plans import export, loads, serving
-from .plans.store import LEDGER, REJECTS, SAMPLE, Store, read_fact_files
+from .plans.store import FORECASTS, LEDGER, REJECTS, SAMPLE, Store, read_fact_files
 from .plans.store import write_fact as _write_fact
 from .session import join, new_run_dir, output_root
 from .sources.manifest import extraction_manifest
@@ -236,6 +236,13 @@ def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.sample_rows(read_fact(spark, folder), 10_000, seed=42)
 
 
+def demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Write next month's forecasts; return how last month's would have done."""
+    fact = read_fact(spark, folder)
+    _store(spark, "demand_forecast").write(forecast.next_month(fact), FORECASTS)
+    return forecast.demand_forecast(fact)
+
+
 # -- report parsing -------------------------------------------------------------
 
 
@@ -330,11 +337,19 @@ def reject_reports(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(REJECTS)
 
 
+def report_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each corrected report changed, cell by cell."""
+    return audit.report_revisions(read_reports(spark, folder))
+
+
+def reconcile_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every subtotal of the loaded reports beside the sum of its detail."""
+    return audit.reconcile_reports(read_reports(spark, folder), read_geography(spark, folder))
+
+
 def load_ledger(spark: SparkSession, folder: str) -> DataFrame:
     reports = read_reports(spark, folder)
-    store = _store(spark, "load_ledger")
-    loads.full_reload(store, reports, read_geography(spark, folder), ingest.load_time(reports))
-    return store.read(LEDGER)
+    return loads.record_loads(_store(spark, "load_ledger"), reports, read_geography(spark, folder), ingest.load_time(reports))
 
 
 def enrich_geography(spark: SparkSession, folder: str) -> DataFrame:

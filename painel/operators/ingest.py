@@ -214,10 +214,18 @@ def frame_rows(payloads: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 _CODED = r"(?U)^([0-9]+)\s+(.*)$"
 
 
+def _row_label(cells: Column) -> Column:
+    return strip(F.regexp_replace(F.element_at(cells, 1), r"^\.+", ""))
+
+
+def row_digits(cells: Column) -> Column:
+    """The digits that a row's label starts with; '' without any."""
+    return F.regexp_extract(_row_label(cells), _CODED, 1)
+
+
 def classify(cells: Column) -> tuple[Column, Column, Column]:
     """(level, codigo_municipio, municipio) of a row from its label cell."""
-    label = strip(F.regexp_replace(F.element_at(cells, 1), r"^\.+", ""))
-    digits = F.regexp_extract(label, _CODED, 1)
+    label, digits = _row_label(cells), row_digits(cells)
     rest = strip(F.regexp_extract(label, _CODED, 2))
     coded = label.rlike(_CODED) & (rest != "")
     n = F.length(digits)

@@ -16,8 +16,6 @@ ORACLE_PAIRS = {
     "qty_vs_amount": (jobs.qty_vs_amount, sql.QTY_VS_AMOUNT),
     "region_series": (jobs.region_series, sql.REGION_SERIES),
     "region_series_totals": (jobs.region_series_totals, sql.REGION_SERIES_TOTALS),
-    "top_by_top": (jobs.top_by_top, sql.TOP_BY_TOP),
-    "heatmap_matrix": (jobs.heatmap_matrix, sql.HEATMAP_MATRIX),
     "headline_totals": (jobs.headline_totals, sql.HEADLINE_TOTALS),
     "top_municipalities": (jobs.top_municipalities, sql.TOP_MUNICIPALITIES),
     "top_states": (jobs.top_states, sql.TOP_STATES),

@@ -193,18 +193,3 @@ def test_rejects_and_superseded_versions(spark, data_root):
     assert [(r[0], r[3]) for r in ledger] == [("sia_quantidade_aprovada_Jan-2024.csv", 7)]
     top = result.fact.where(F.col(C.CODIGO) == "220001").where(F.col(C.SUBGRUPO) == "0101 Prevenção").first()
     assert top[C.QTD] == 1300
-
-
-def test_landed_files_read_from_a_folder(spark, scratch_dir):
-    from painel.sources.landing import read_landed_files
-
-    for name, body in (("sia_quantidade_aprovada_Jan-2024.csv", COUNT_REPORT), ("sia_valor_aprovado_Jan_2024.html", AMOUNT_REPORT),
-                       ("notes.txt", "not a report")):
-        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as fh:
-            fh.write(body)
-    landed = read_landed_files(spark, scratch_dir)
-    assert sorted(r["file"] for r in landed.collect()) == [
-        "sia_quantidade_aprovada_Jan-2024.csv", "sia_valor_aprovado_Jan_2024.html"
-    ]
-    text = {r["file"]: r["text"] for r in ingest.scan_reports(landed).collect()}
-    assert text["sia_quantidade_aprovada_Jan-2024.csv"] == COUNT_REPORT

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from painel import columns as C
 from painel.functions.labels import amount_label, count_label
-from painel.operators import consolidate, filters, sampling, stats
+from painel.operators import consolidate, filters, reports, sampling, stats
 
 SCHEMA = (
     "id bigint, municipio string, codigo_municipio string, uf string, regiao string, "
@@ -214,3 +214,17 @@ def test_leading_pairs_and_their_matrix_read_the_table_once(spark, data_root):
 
     plan = jobs.heatmap_matrix(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan") == 1
+
+
+def test_leading_pairs_worked_out_by_hand(spark):
+    # State C leads through B2 and B1, A comes next; B has only a negative count in B1 and no positive one.
+    counts = [("A", "B1", 5), ("A", "B2", 10), ("A", "B2", -1), ("C", "B2", 30), ("C", "B1", 4), ("B", "B1", -7), ("B", "B3", 3), ("", "B1", 90), (None, "B3", 1), ("C", "B2", None)]
+    rows = spark.createDataFrame(counts, f"{C.UF} string, {C.SUBGRUPO} string, {C.QTD} bigint")
+    pairs = reports.top_by_top(rows, n_states=2, n_subgroups=2)
+    assert sorted(tuple(r) for r in pairs.collect()) == [("A", "B1", 5), ("A", "B2", 9), ("C", "B1", 4), ("C", "B2", 30)]
+    every = reports.top_by_top(rows, n_states=3, n_subgroups=3)
+    matrix = {(r[C.UF], r[C.SUBGRUPO]): (r["uf_ord"], r["sub_ord"], r["total"]) for r in reports.heatmap_matrix(every).collect()}
+    assert matrix == {
+        ("A", "B1"): (1, 1, 5), ("A", "B2"): (1, 2, 9), ("A", "B3"): (1, 3, 0),
+        ("B", "B1"): (2, 1, -7), ("B", "B2"): (2, 2, 0), ("B", "B3"): (2, 3, 3),
+        ("C", "B1"): (3, 1, 4), ("C", "B2"): (3, 2, 30), ("C", "B3"): (3, 3, 0)}
