@@ -31,8 +31,8 @@ from .memory import small_batches
 from .spelling import lower_ascii
 
 SHARDS = 4
-#: Slots for phrases that can grow, and as many for the longest ones.  A byte
-#: each is sent to every executor; with fewer than a tenth as many as there are words, most phrases are counted in vain.
+#: Slots for the phrases of each length.  A byte each is sent to every executor;
+#: with fewer than a tenth as many as there are words, most pairs are counted in vain.
 SLOTS = 1 << 24
 #: Slots whose counts travel together.
 BLOCK = 1 << 17
@@ -65,15 +65,25 @@ class _Words:
         self.hashes = known(self.words)[self.word] + known(self.langs)[self.lang]
         self.whole = self.word != (self.words.index(BREAK) if BREAK in self.words else -1)
 
-    def phrases(self, longest: int, slots: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each length, whether a phrase starts at each word, and its slot."""
-        mixed, whole = self.hashes, self.whole
+    def phrases(self, longest: int, since: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the phrases both of whose parts have full slots:
+        where they start, their slots, and the first scan that counts them.
+        ``since`` is the scan at which each slot filled up."""
+        at = np.flatnonzero(self.whole)
+        mixed, start = self.hashes[at], np.zeros(len(at), np.int16)
+        size = len(since) // longest
         for length in range(1, longest + 1):
-            if length > 1:
-                mixed = mixed[:-1] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[length - 1 :]
-                whole = whole[:-1] & self.whole[length - 1 :]
-            places = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
-            yield length, whole, (places % np.uint64(slots)).astype(np.int64) + (slots if length == longest else 0)
+            slots = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(32)
+            slots = (slots % np.uint64(size)).astype(np.int64) + (length - 1) * size
+            yield length, at, slots, start
+            if length < longest:
+                scans = since[slots].astype(np.int16)
+                full = np.flatnonzero(scans != NEVER)
+                both = np.flatnonzero(at[full[1:]] == at[full[:-1]] + 1)
+                first, second = full[both], full[both + 1]
+                start = np.maximum(scans[first], scans[second]) + 1
+                mixed = mixed[first] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at[first] + length]
+                at = at[first]
 
 
 def frequent_phrases(docs: DataFrame, longest: int = 4, fewest: int = 30, text_col: str = "text", lang_col: str = "lang",
@@ -88,31 +98,32 @@ def frequent_phrases(docs: DataFrame, longest: int = 4, fewest: int = 30, text_c
     dealt.write.option("compression", "zstd").partitionBy("shard").parquet(path)
     texts = spark.read.schema(dealt.schema).parquet(path)
 
-    reached = np.full(2 * slots, NEVER, np.uint8)
-    counts = np.zeros(2 * slots, np.min_scalar_type(2 * fewest))
+    reached = np.full(longest * slots, NEVER, np.uint8)
+    counts = np.zeros(longest * slots, np.min_scalar_type(2 * fewest))
     scan = last = 0
     while scan < last + SHARDS:
-        for row in _count_slots(texts.where(F.col("shard") == scan % SHARDS), reached, scan, longest, fewest).collect():
-            _add(counts[row["at"] :], row["counts"], fewest)
-        new = (counts == fewest) & (reached == NEVER)
-        reached[new] = scan
-        scan += 1
-        if new[:slots].any():
-            last = scan
+        shard, scan = texts.where(F.col("shard") == scan % SHARDS), scan + 1
+        for row in _count_slots(shard, reached, scan - 1, longest, fewest).collect():
+            block = slice(row["at"], row["at"] + BLOCK)
+            _add(counts[block], row["counts"], fewest)
+            new = (counts[block] == fewest) & (reached[block] == NEVER)
+            reached[block][new] = scan - 1
+            # The longest phrases are part of no other.
+            if row["at"] < (longest - 1) * slots and new.any():
+                last = scan
     return _count_words(texts, reached, longest, fewest)
 
 
 def _add(counts: np.ndarray, block: bytes, fewest: int) -> None:
-    """Add a compressed block to the first counts; more than ``fewest`` needn't be told apart."""
-    more = np.frombuffer(zlib.decompress(block), counts.dtype)
-    np.minimum(counts[: len(more)] + more, fewest, out=counts[: len(more)])
+    """Add a compressed block to ``counts``; more than ``fewest`` needn't be told apart."""
+    np.minimum(counts + np.frombuffer(zlib.decompress(block), counts.dtype), fewest, out=counts)
 
 
 def _count_slots(texts: DataFrame, reached: np.ndarray, scan: int, longest: int, fewest: int) -> DataFrame:
     """How many phrases due in this scan fall into each slot, but no more than
     ``fewest``: compressed blocks of ``counts`` and the slot ``at`` which each starts.
     All blocks together have a size that the texts don't change."""
-    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(reached.tobytes(), 1))
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(reached, 1))
     size, kind = len(reached), np.min_scalar_type(2 * fewest)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,15 +134,8 @@ def _count_slots(texts: DataFrame, reached: np.ndarray, scan: int, longest: int,
 
         since, counts, some = np.frombuffer(zlib.decompress(shared.value), np.uint8), np.zeros(size, kind), []
         for batch in batches:
-            before = None
-            for length, whole, slots in _Words(batch).phrases(longest, size // 2):
-                # Both parts must have reached the threshold in an earlier scan, at most SHARDS scans ago.
-                due = whole & (scan < SHARDS)
-                if length > 1:
-                    start = np.maximum(before[:-1], before[1:]).astype(np.int64) + 1
-                    due = whole & (start <= scan) & (scan < start + SHARDS)
-                some.append(slots[due])
-                before = since[slots]
+            for _, _, slots, start in _Words(batch).phrases(longest, since):
+                some.append(slots[(start <= scan) & (scan < start + SHARDS)])
             if sum(map(len, some)) > 1 << 21:
                 count()
         if some:
@@ -160,25 +164,27 @@ def _count_slots(texts: DataFrame, reached: np.ndarray, scan: int, longest: int,
 
 def _count_words(texts: DataFrame, reached: np.ndarray, longest: int, fewest: int) -> DataFrame:
     """The frequent phrases, of which each has a full slot, and all words together."""
-    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress((reached != NEVER).tobytes(), 1))
+    shared = texts.sparkSession.sparkContext.broadcast(zlib.compress(reached, 1))
+
+    def rows(langs: pa.Array, phrases: pa.Array, length: int, n: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"lang": langs, "phrase": phrases, "words": np.full(len(n), length), "n": n})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        full = np.frombuffer(zlib.decompress(shared.value), bool)
+        since = np.frombuffer(zlib.decompress(shared.value), np.uint8)
         for batch in batches:
             given = _Words(batch)
-            totals = np.bincount(given.lang[given.whole], minlength=len(given.langs))
-            rows = [(lang, "", 0, n) for lang, n in zip(given.langs, totals.tolist())]
-            for length, whole, slots in given.phrases(longest, len(full) // 2):
-                at = np.flatnonzero(whole & full[slots])
+            langs, words = pa.array(given.langs), pa.array(given.words)
+            totals = np.bincount(given.lang[given.whole], minlength=len(langs))
+            yield rows(langs, pa.array([""] * len(langs)), 0, totals)
+            for length, at, slots, _ in given.phrases(longest, since):
+                at = at[since[slots] != NEVER]
                 # Numbers the distinct phrases, one more word at a time.
                 number = given.lang[at].astype(np.int64)
                 for i in range(length):
-                    number = np.unique(number, return_inverse=True)[1] * len(given.words) + given.word[at + i]
+                    number = np.unique(number, return_inverse=True)[1] * len(words) + given.word[at + i]
                 _, first, n = np.unique(number, return_index=True, return_counts=True)
-                for start, times in zip(at[first].tolist(), n.tolist()):
-                    phrase = " ".join([given.words[w] for w in given.word[start : start + length]])
-                    rows.append((given.langs[given.lang[start]], phrase, length, times))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["lang", "phrase", "words", "n"])
+                parts = [words.take(pa.array(given.word[at[first] + i])) for i in range(length)]
+                yield rows(langs.take(pa.array(given.lang[at[first]])), pc.binary_join_element_wise(*parts, " "), length, n)
 
     found = texts.select("lang", "text").mapInArrow(run, "lang string, phrase string, words long, n long")
     found = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("f"))
