@@ -1,12 +1,10 @@
 """Exact order statistics without gathering a group's values in one place.
 
 Spark's ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not fit a large table.  Here the values are
-first reduced to distinct (value, count) pairs, each pair gets a coarse
-*monotone* bucket ``floor(log2|x| * K)`` (relative width 2**(1/K) - 1), and
-only per-bucket counts are ordered per group.  The exact ranks that a
-quantile needs fall into a handful of buckets; only those buckets' pairs are
-sorted, each bucket in its own task.
+aggregation buffer, which does not fit a large table.  Here the table is read
+twice instead.  The first time, rows are only counted per *monotone* bucket,
+``floor(log2|x| * K)``, which tells the buckets that hold the wanted ranks.
+The second time, only values of these buckets are counted and sorted.
 
 The bucket is a pure function of the value, so a recomputed task assigns
 the same buckets; nothing depends on partition ids or sampling.
@@ -14,13 +12,16 @@ the same buckets; nothing depends on partition ids or sampling.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Buckets per binade: about 0.017 % relative width.
-BUCKETS_PER_OCTAVE = 4096
+# Buckets per binade: about 0.14 % relative width.
+BUCKETS_PER_OCTAVE = 512
 _OFFSET = 1100 * BUCKETS_PER_OCTAVE  # keeps the inner term positive down to 2**-1074
 _NAN_BUCKET = 10 * _OFFSET
 
@@ -48,74 +49,61 @@ def value_counts(df: DataFrame, v: str, groups: Sequence[str] = ()) -> DataFrame
     return df.where(F.col(v).isNotNull()).groupBy(*groups, v).agg(F.count(F.lit(1)).alias("_c"))
 
 
-def values_at_ranks(counted: DataFrame, v: str, groups: list[str], targets: DataFrame) -> DataFrame:
-    """Value at each requested 1-based rank ``_k`` of each group.
-
-    ``counted`` holds (groups, v, _c); ``targets`` holds (groups, _name, _k)
-    with 1 <= _k <= group size.  Returns (groups, _name, _k, value).
-    """
-    bucketed = counted.withColumn("_b", monotone_bucket(F.col(v)))
-    per_bucket = bucketed.groupBy(*groups, "_b").agg(F.sum("_c").alias("_bc"))
-    upto = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    per_bucket = per_bucket.withColumn("_cum", F.sum("_bc").over(upto)).withColumn(
-        "_before", F.col("_cum") - F.col("_bc")
-    )
-    # Bucket of each target rank: before < k <= cum.
-    hit = targets.join(per_bucket, groups).where(
-        (F.col("_k") > F.col("_before")) & (F.col("_k") <= F.col("_cum"))
-    ).select(*groups, "_name", "_k", "_b", "_before")
-    wanted = hit.select(*groups, "_b", "_before").distinct()
-    inside = bucketed.join(wanted, groups + ["_b"], "inner")
-    run = Window.partitionBy(*groups, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inside = inside.withColumn("_hi", F.col("_before") + F.sum("_c").over(run)).withColumn(
-        "_lo", F.col("_hi") - F.col("_c")
-    )
-    return (
-        hit.join(inside.select(*groups, "_b", v, "_lo", "_hi"), groups + ["_b"])
-        .where((F.col("_k") > F.col("_lo")) & (F.col("_k") <= F.col("_hi")))
-        .select(*groups, "_name", "_k", F.col(v).alias("value"))
-    )
+def _ranks(n: int, p: float) -> tuple[int, int, float]:
+    """The two ranks that a quantile of ``n`` values lies between, and how far."""
+    h = (n - 1) * p + 1
+    return int(h), min(int(h) + 1, n), h - int(h)
 
 
-def exact_quantiles(
-    df: DataFrame,
-    v: str,
-    probs: Mapping[str, float],
-    groups: Sequence[str] = (),
-    counted: DataFrame | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, v: str, probs: Mapping[str, float], groups: Sequence[str] = ()) -> DataFrame:
     """Linear-interpolation quantiles (position h = (n-1)p + 1) per group.
 
     Returns one row per group that has values, with one double column per
-    entry of ``probs`` plus ``_n``, the group's number of values.
+    entry of ``probs`` plus ``_n``, the group's number of values.  The counts
+    per bucket go through the driver, so groups should be few, like regions.
     """
-    src, keys = _group_key(df, groups)
-    if counted is None:
-        counted = value_counts(src, v, keys)
-    sizes = counted.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    rows = []
-    for name, p in probs.items():
+    for p in probs.values():
         if not 0.0 <= p <= 1.0:
             raise ValueError(f"probability out of range: {p}")
-        h = (F.col("_n") - 1) * F.lit(float(p)) + 1
-        lo = F.floor(h).cast("bigint")
-        rows.append(F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_p"), lo.alias("_k1"),
-                             F.least(lo + 1, F.col("_n")).alias("_k2"), (h - F.floor(h)).alias("_frac")))
-    plan = sizes.select(*keys, "_n", F.explode(F.array(*rows)).alias("t")).select(*keys, "_n", "t.*")
-    targets = plan.select(*keys, "_name", F.col("_k1").alias("_k")).unionByName(
-        plan.select(*keys, "_name", F.col("_k2").alias("_k"))
-    ).distinct()
-    found = values_at_ranks(counted, v, keys, targets)
-    x1 = found.select(*keys, "_name", F.col("_k").alias("_k1"), F.col("value").alias("_x1"))
-    x2 = found.select(*keys, "_name", F.col("_k").alias("_k2"), F.col("value").alias("_x2"))
-    solved = plan.join(x1, keys + ["_name", "_k1"]).join(x2, keys + ["_name", "_k2"]).select(
-        *keys, "_n", "_name", (F.col("_x1") + F.col("_frac") * (F.col("_x2") - F.col("_x1"))).alias("_q")
-    )
-    out = solved.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        *[F.max(F.when(F.col("_name") == F.lit(name), F.col("_q"))).alias(name) for name in probs],
-    )
-    return out if groups else out.drop("_all")
+    src, keys = _group_key(df.where(F.col(v).isNotNull()), groups)
+    counted = src.groupBy(*keys, monotone_bucket(F.col(v)).alias("_b")).agg(F.count("*").alias("_c"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+    buckets: dict[tuple, list] = {}
+    for row in sorted(counted.collect(), key=lambda r: r["_b"]):
+        buckets.setdefault(tuple(row[k] for k in keys), []).append(row)
+
+    sizes = {group: sum(r["_c"] for r in rows) for group, rows in buckets.items()}
+    ranges = set()
+    for group, rows in buckets.items():
+        ends = list(accumulate(r["_c"] for r in rows))
+        for rank in {k for p in probs.values() for k in _ranks(sizes[group], p)[:2]}:
+            i = bisect_left(ends, rank)
+            ranges.add((*group, rows[i]["_lo"], rows[i]["_hi"], ends[i] - rows[i]["_c"], rank))
+    kinds = [src.schema[k] for k in keys]
+    number = src.schema[v].dataType
+    wanted = T.StructType(kinds + [T.StructField("_lo", number), T.StructField("_hi", number), T.StructField("_before", T.LongType()), T.StructField("_k", T.LongType())])
+    wanted = df.sparkSession.createDataFrame(list(ranges), wanted).groupBy(*keys, "_lo", "_hi", "_before").agg(F.collect_list("_k").alias("_ks"))
+
+    # A few rows per group, whatever the number of values.
+    named = wanted.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    inside = (F.col(v) >= F.col("_lo")) & (F.col(v) <= F.col("_hi"))
+    for k in keys:
+        inside = inside & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    values = src.join(F.broadcast(named), inside).groupBy(*keys, "_before", "_ks", v).agg(F.count("*").alias("_c"))
+    run = Window.partitionBy(*keys, "_before").orderBy(v).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    values = values.withColumn("_end", F.col("_before") + F.sum("_c").over(run))
+    hit = F.filter("_ks", lambda k: (k <= F.col("_end")) & (k > F.col("_end") - F.col("_c")))
+    found = {(*(r[k] for k in keys), r["_k"]): r[v] for r in values.select(*keys, v, F.explode(hit).alias("_k")).collect()}
+
+    result = []
+    for group, n in sizes.items():
+        row = [n]
+        for p in probs.values():
+            low, high, part = _ranks(n, p)
+            x1, x2 = found[(*group, low)], found[(*group, high)]
+            row.append(float(x1 + part * (x2 - x1)))
+        result.append((*(group if groups else ()), *row))
+    columns = (kinds if groups else []) + [T.StructField("_n", T.LongType())] + [T.StructField(name, T.DoubleType()) for name in probs]
+    return df.sparkSession.createDataFrame(result, T.StructType(columns))
 
 
 def mode_of(counted: DataFrame, v: str, groups: Sequence[str] = ()) -> DataFrame:

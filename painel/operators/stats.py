@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import columns as C
-from ..session import stage
 from . import quantiles as Q
 
 VALUE = "_v"
@@ -100,12 +99,10 @@ def shape_stats(fact: DataFrame, m: str = C.QTD) -> DataFrame:
 
 
 def _order_stats(values: DataFrame, groups: list[str], probs: dict[str, float], with_mode: bool) -> DataFrame:
-    """Exact quantiles and mode from the distinct values and their counts,
-    which are worked out once."""
-    counted = stage(Q.value_counts(values, VALUE, groups), "value-counts")
-    qs = Q.exact_quantiles(values, VALUE, probs, groups, counted=counted)
+    """Exact quantiles and, if asked for, the mode."""
+    qs = Q.exact_quantiles(values, VALUE, probs, groups)
     if with_mode:
-        qs = qs.join(Q.mode_of(counted, VALUE, groups), groups)
+        qs = qs.join(Q.mode_of(Q.value_counts(values, VALUE, groups), VALUE, groups), groups)
     return qs
 
 
