@@ -34,6 +34,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
                                     WriterCommitMessage)
 
 from ..session import new_run_dir, stage
+from ..sources.addresses import open_store
 
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 256 << 20
@@ -70,7 +71,7 @@ class _Writer(DataSourceArrowWriter):
         self.path, self.date = path, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = open_store(self.path)
         names, out = [], None
         for batch in batches:
             for i in range(batch.num_rows):
@@ -94,7 +95,7 @@ class _Writer(DataSourceArrowWriter):
         return _Written(names)
 
     def commit(self, messages: list[_Written | None]) -> None:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = open_store(self.path)
         store.create_dir(root, recursive=True)
         with store.open_output_stream(f"{root}/{MANIFEST.format(uuid.uuid4().hex)}") as out:
             out.write(json.dumps([n for m in messages if m for n in m.archives]).encode())
@@ -110,7 +111,7 @@ class _Reader(DataSourceReader):
         self.path = path
 
     def partitions(self) -> list[_Archive]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = open_store(self.path)
         names = []
         for f in store.get_file_info(fs.FileSelector(root)):
             if f.base_name.startswith("manifest-"):
@@ -121,7 +122,7 @@ class _Reader(DataSourceReader):
     def read(self, archive: _Archive) -> Iterator[pa.RecordBatch]:
         if not archive.name:
             return
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = open_store(self.path)
         schema = pa.schema([("record_id", pa.string()), ("chunk", pa.int32()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.string()),
                             ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("last", pa.bool_()), ("data", pa.binary())])
         rows, held = [], 0
