@@ -12,8 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
-from collections.abc import Iterator
+from collections import defaultdict, deque
 from dataclasses import dataclass
 
 import pandas as pd
@@ -68,13 +67,17 @@ ADJACENT, SIBLING = 0.6, 0.8
 
 @dataclass(slots=True)
 class Block:
-    """A run of text, the elements around it, and how much of it is links."""
+    """A run of text, how much of it is links, and its place in the tree: the
+    numbers of the element around it and of that one's parent, how many
+    elements are around it, and how many of these the block before has too."""
 
     text: str
-    parents: tuple[int, ...]
-    cost: float
     linked: int
-
+    element: int
+    parent: int
+    depth: int
+    shared: int
+    cost: float = 0.0
 
     @property
     def running(self) -> int:
@@ -83,10 +86,15 @@ class Block:
 
 
 @dataclass(slots=True)
-class _Open:
+class Element:
+    """An element, the number of the one around it, the open paragraph that a
+    block element inside would close, and the outermost article around it."""
+
     name: str
-    number: int
     cost: float
+    parent: int
+    paragraph: int
+    article: int
 
 
 def name_cost(name: str) -> int:
@@ -98,31 +106,43 @@ def name_cost(name: str) -> int:
     return costs.pop() if len(costs) == 1 else 0
 
 
-def frames(found: list[Block], around: list[list[_Open]]) -> set[int]:
+def frames(found: list[Block], elements: list[Element]) -> set[int]:
     """Numbers of the elements that frame the page's own text, whatever their
     names say: those around a main element, those around the longest article
     if it has more text than any block outside it, and forms around navigation,
     a footer or the longest text."""
     out: set[int] = set()
+    climbed: dict[bool, set[int]] = {True: set(), False: set()}
+
+    def add_around(number: int, forms_only: bool) -> None:
+        while (number := elements[number].parent) >= 0 and number not in climbed[forms_only]:
+            climbed[forms_only].add(number)
+            if not forms_only or elements[number].name == "form":
+                out.add(number)
+
     articles: dict[int, int] = {}
-    outside: dict[int, list[_Open]] = {}
-    for block, stack in zip(found, around):
-        for depth, o in enumerate(stack):
-            if o.name == "main":
-                out.update(x.number for x in stack[:depth])
-            elif o.name in ("nav", "footer"):
-                out.update(x.number for x in stack[:depth] if x.name == "form")
-            elif o.name == "article" and o.cost < 0:
-                articles[o.number] = articles.get(o.number, 0) + block.running
-                outside[o.number] = stack[:depth]
-                break
+    seen: set[int] = set()
+    for block in found:
+        article = elements[block.element].article
+        if article >= 0:
+            articles[article] = articles.get(article, 0) + block.running
+        number = block.element
+        while number >= 0 and number not in seen:
+            seen.add(number)
+            e = elements[number]
+            # What lies inside an article says nothing about the page.
+            if e.article in (-1, number) and e.name in ("main", "nav", "footer"):
+                add_around(number, e.name != "main")
+            number = e.parent
     if articles:
         own = max(articles, key=articles.__getitem__)
-        if articles[own] > max((b.running for b in found if own not in b.parents), default=0):
-            out.update(o.number for o in outside[own])
-    longest = max(range(len(found)), key=lambda i: found[i].running, default=None)
-    if longest is not None and found[longest].running >= RUNNING_TEXT:
-        out.update(o.number for o in around[longest] if o.name == "form")
+        if articles[own] > max((b.running for b in found if elements[b.element].article != own), default=0):
+            add_around(own, False)
+    longest = max(found, key=lambda b: b.running, default=None)
+    if longest is not None and longest.running >= RUNNING_TEXT:
+        if elements[longest.element].name == "form":
+            out.add(longest.element)
+        add_around(longest.element, True)
     return out
 
 
@@ -130,19 +150,28 @@ def blocks(page: str) -> list[Block]:
     """The blocks of a page in its order.  Entities are decoded and white
     space becomes one space; elements that are never closed end with their parent."""
     found: list[Block] = []
-    around: list[list[_Open]] = []
-    stack = [_Open("", 0, 0.0)]
+    elements = [Element("", 0.0, -1, -1, -1)]
+    # Numbers of the open elements, and the places there of those of each name.
+    stack, places = [0], defaultdict(list)
     parts: list[str] = []
-    linked = number = at = 0
+    linked = at = 0
+    # The fewest elements that were open since the last block.
+    shared = 0
     in_link, drawings = False, True
 
+    def close(place: int) -> None:
+        nonlocal shared
+        while len(stack) > place:
+            places[elements[stack.pop()].name].pop()
+        shared = min(shared, place)
+
     def flush() -> None:
-        nonlocal linked
+        nonlocal linked, shared
         if parts:
             text = SPACE.sub(" ", "".join(parts)).strip()
             if text:
-                found.append(Block(text, tuple(o.number for o in stack), 0.0, linked))
-                around.append(stack[:])
+                found.append(Block(text, linked, stack[-1], elements[stack[-1]].parent, len(stack), shared))
+                shared = len(stack)
             parts.clear()
         linked = 0
 
@@ -169,22 +198,15 @@ def blocks(page: str) -> list[Block]:
             continue
         flush()
         if m["end"]:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].name == name:
-                    del stack[depth:]
-                    break
+            if places[name]:
+                close(places[name][-1])
             continue
-        if name in ENDS_PARAGRAPH:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].name == "p":
-                    del stack[depth:]
-                if depth >= len(stack) or stack[depth].name in HOLDS_PARAGRAPH:
-                    break
+        if name in ENDS_PARAGRAPH and elements[stack[-1]].paragraph >= 0:
+            close(places["p"][-1])
         if name in VOID or m["rest"].endswith("/") and name not in ELEMENT_COST:
             continue
-        if name in IMPLIED_END and stack[-1].name == name:
-            stack.pop()
-        number += 1
+        if name in IMPLIED_END and elements[stack[-1]].name == name:
+            close(len(stack) - 1)
         cost = float(ELEMENT_COST.get(name, 0))
         if m["rest"] and name not in ("body", "html"):
             for kind, *names in NAMED.findall(m["rest"]):
@@ -192,18 +214,28 @@ def blocks(page: str) -> list[Block]:
                 for word in "".join(names).split() if kind.lower() != "id" or name not in HEADINGS else ():
                     own = name_cost(word)
                     cost = max(cost, own) if own > 0 else cost or own
-        if name == "header" and any(o.name in ("article", "main") for o in stack):
+        if name == "header" and (places["article"] or places["main"]):
             cost = 0.0
-        stack.append(_Open(name, number, cost))
+        parent, number = stack[-1], len(elements)
+        paragraph = number if name == "p" else -1 if name in HOLDS_PARAGRAPH else elements[parent].paragraph
+        article = elements[parent].article
+        if article < 0 and name == "article" and cost < 0:
+            article = number
+        elements.append(Element(name, cost, parent, paragraph, article))
+        places[name].append(len(stack))
+        stack.append(number)
     if at < len(page):
         parts.append(html.unescape(page[at:]))
     flush()
-    framing = frames(found, around)
-    for block, elements in zip(found, around):
-        # What is inside boilerplate is boilerplate too, unless that only frames the page.
-        costs = [o.cost for o in elements if o.cost < 0 or o.number not in framing]
-        worst = max(costs, default=0.0)
-        block.cost = worst if worst > 0 else min(costs, default=0.0)
+    framing = frames(found, elements)
+    # What is inside boilerplate is boilerplate too, unless that only frames the page.
+    worst, best = [0.0], [0.0]
+    for number, e in enumerate(elements[1:], 1):
+        cost = e.cost if e.cost < 0 or number not in framing else 0.0
+        worst.append(max(worst[e.parent], cost))
+        best.append(min(best[e.parent], cost))
+    for block in found:
+        block.cost = worst[block.element] or best[block.element]
     return found
 
 
@@ -222,10 +254,8 @@ def edges(found: list[Block]) -> list[tuple[int, int, float]]:
     out, last = [], {}
     for i, block in enumerate(found):
         if i:
-            before = found[i - 1].parents
-            shared = sum(a == b for a, b in zip(before, block.parents))
-            out.append((i - 1, i, ADJACENT * shared / max(len(before), len(block.parents))))
-        parent = block.parents[-2] if len(block.parents) > 1 else 0
+            out.append((i - 1, i, ADJACENT * block.shared / max(found[i - 1].depth, block.depth)))
+        parent = max(block.parent, 0)
         if last.get(parent, i - 1) != i - 1:
             out.append((last[parent], i, SIBLING))
         last[parent] = i
@@ -237,7 +267,10 @@ def cheapest_labels(costs: list[float], links: list[tuple[int, int, float]]) ->
 
     A block whose own cost outweighs all its links has the same label in every
     such labelling; it is fixed, and its links become costs of its neighbours.
-    What remains is cut by maximum flow (shortest augmenting paths).
+    What remains is cut by maximum flow: each block that would rather be content
+    sends its cost along shortest paths to blocks that would rather not.  Where
+    no path is left, all that it still reaches is content, and no later path
+    leads there.
     """
     near: list[dict[int, float]] = [{} for _ in costs]
     for a, b, w in links:
@@ -253,35 +286,34 @@ def cheapest_labels(costs: list[float], links: list[tuple[int, int, float]]) ->
                 del near[j][i]
                 todo.append(j)
             near[i] = {}
-    open_ = [i for i, x in enumerate(label) if x is None]
-    if open_:
-        source, sink = len(costs), len(costs) + 1
-        room = {i: dict(near[i]) for i in open_} | {source: {}, sink: {}}
-        for i in open_:
-            a, b = (source, i) if costs[i] < 0 else (i, sink)
-            room[a][b] = abs(costs[i])
-            room[b].setdefault(a, 0.0)
-        while True:
-            came, queue = {source: source}, deque([source])
-            while queue and sink not in came:
+    room = [dict(n) for n in near]
+    for start in [i for i, x in enumerate(label) if x is None and costs[i] < 0]:
+        while label[start] is None and costs[start] < -1e-9:
+            came, queue, end = {start: start}, deque([start]), None
+            while queue and end is None:
                 a = queue.popleft()
                 for b, r in room[a].items():
-                    if r > 1e-9 and b not in came:
+                    if r > 1e-9 and b not in came and label[b] is None:
                         came[b] = a
+                        if costs[b] > 1e-9:
+                            end = b
+                            break
                         queue.append(b)
-            if sink not in came:
+            if end is None:
+                for i in came:
+                    label[i] = True
                 break
-            path, b = [], sink
-            while b != source:
+            path, b = [], end
+            while b != start:
                 path.append((came[b], b))
                 b = came[b]
-            flow = min(room[a][b] for a, b in path)
+            flow = min(-costs[start], costs[end], *(room[a][b] for a, b in path))
+            costs[start] += flow
+            costs[end] -= flow
             for a, b in path:
                 room[a][b] -= flow
-                room[b][a] = room[b].get(a, 0.0) + flow
-        for i in open_:
-            label[i] = i in came
-    return label
+                room[b][a] += flow
+    return [bool(x) for x in label]
 
 
 def main_text(page: str) -> str:

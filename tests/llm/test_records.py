@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,20 @@ def test_conversations_survive_the_round_trip(spark):
         digest = hashlib.sha256("".join(f"{a}\n{b}\n" for a, b in own).encode()).hexdigest()
         assert tuple(found[conv])[1:] == (len(own), digest, len(learned), hashlib.sha256(learned.encode()).hexdigest(), size[conv])
     assert chat.read_back(chat.format_turns(table.limit(0))).count() == 0
+
+
+def test_pages_of_unclosed_elements_take_time_in_proportion_to_their_length():
+    def seconds(page):
+        start = time.process_time()
+        html_text.main_text(page)
+        return time.process_time() - start
+
+    for part in ("<div>", "<div>word ", "<p><button><div>", "<div></b2>", "<form><main>word</main>"):
+        # Eight times the page would take 64 times as long if each element looked at all around it.
+        short, long = (min(seconds(part * n) for _ in range(3)) for n in (5_000, 40_000))
+        assert long < 24 * short + 0.05, part
+
+
+def test_deep_page_keeps_its_text():
+    page = "<div>" * 100_000 + "<article><p>" + "All of this is kept. " * 30 + "</article>"
+    assert html_text.main_text(page) == ("All of this is kept. " * 30).strip()
