@@ -19,7 +19,7 @@ from .functions.filenames import measure_from_name, period_from_name
 from .functions.labels import format_report as _format_report
 from .operators import audit, consolidate, filters, forecast, geography, ingest, pages, reports, sampling, stats
 from .plans import export, loads, serving
-from .plans.store import FORECASTS, LEDGER, REJECTS, SAMPLE, Store, read_fact_files
+from .plans.store import FACT_REJECTS, FORECASTS, LEDGER, REJECTS, Store, read_fact_files, skipped_files
 from .plans.store import write_fact as _write_fact
 from .session import join, new_run_dir, output_root
 from .sources.manifest import extraction_manifest
@@ -252,10 +252,21 @@ def _scanned(spark: SparkSession, folder: str) -> DataFrame:
 
 def _payloads(spark: SparkSession, folder: str) -> DataFrame:
     """Crosstab payloads of every landed version: pre blocks, bare text and
-    the first table of other HTML pages.  Exact repeated rows count once."""
-    p = ingest.with_payloads(_scanned(spark, folder))
-    payload = F.when(F.col("kind") == "html", F.col("table_payload")).otherwise(F.col("payload"))
-    return p.select("file", "fetched_at", payload.alias("payload")).where(F.col("payload").isNotNull()).distinct()
+    the first table of other HTML pages.  Exact repeated rows count once; only
+    reports that landed more than once at one time are compared."""
+    reports = read_reports(spark, folder)
+    version = ["file", "fetched_at"]
+    repeated = reports.groupBy(*version).count().where("count > 1").select(*[F.col(c).alias(f"_{c}") for c in version])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in version]
+
+    def payloads(kept: DataFrame) -> DataFrame:
+        p = ingest.with_payloads(ingest.scan_reports(kept))
+        payload = F.when(F.col("kind") == "html", F.col("table_payload")).otherwise(F.col("payload"))
+        return p.select(*version, payload.alias("payload")).where(F.col("payload").isNotNull())
+
+    compared = payloads(reports.join(repeated, same, "left_semi")).withColumn("_digest", F.sha2("payload", 256))
+    once = compared.dropDuplicates([*version, "_digest"]).drop("_digest")
+    return payloads(reports.join(repeated, same, "left_anti")).unionByName(once)
 
 
 def _framed(spark: SparkSession, folder: str) -> DataFrame:
@@ -412,8 +423,12 @@ def stream_ingest_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_fact(spark: SparkSession, folder: str) -> DataFrame:
-    rows = read_fact_files(spark, [table_path(folder, C.FACT_TABLE)])
-    written, _ = _write_fact(rows, _store(spark, "write_fact"), mode="overwrite")
+    """Store the valid fact rows; invalid rows and unreadable files are
+    recorded as rejects."""
+    paths, store = [table_path(folder, C.FACT_TABLE)], _store(spark, "write_fact")
+    with store.load():
+        written, _ = _write_fact(read_fact_files(spark, paths), store, mode="overwrite")
+        store.write(skipped_files(spark, paths), FACT_REJECTS, mode="append")
     return written
 
 
@@ -427,7 +442,7 @@ def serving_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return serving.open_fact(spark, table_path(folder, C.FACT_TABLE), _serving_store(spark, folder).path(SAMPLE))
+    return serving.open_fact(spark, table_path(folder, C.FACT_TABLE), _serving_store(spark, folder))
 
 
 def export_csv(spark: SparkSession, folder: str) -> DataFrame:

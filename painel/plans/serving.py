@@ -19,12 +19,12 @@ def serving_extract(store: Store, fact: DataFrame, n: int = 50_000, seed: int =
     return store.read(SNAPSHOT)
 
 
-def open_fact(spark: SparkSession, full_path: str, fallback_path: str) -> DataFrame:
-    """The full fact table, or the sampled serving copy where there is no such
+def open_fact(spark: SparkSession, full_path: str, store: Store) -> DataFrame:
+    """The full fact table, or the sampled serving copy in ``store`` where there is no such
     path.  Any other failure to read the table is raised."""
     try:
         return spark.read.parquet(full_path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.read.parquet(fallback_path)
+        return store.read(SAMPLE)

@@ -72,21 +72,22 @@ def test_resume_load_skips_loaded_files(spark, folder, inputs, scratch_dir):
     assert second.count() == 0
 
 
-def test_resume_load_repeats_a_run_that_stopped_before_its_ledger(spark, folder, inputs, scratch_dir, monkeypatch):
+def test_resume_load_leaves_nothing_of_a_run_that_stopped_before_its_ledger(spark, folder, inputs, scratch_dir, monkeypatch):
     reports, geo, at = inputs
     store = Store(spark, os.path.join(scratch_dir, "store"))
     unlogged = read_ledger(spark, folder).limit(0)
-    append = Store.append_missing
+    put = Store.put_rows
 
-    def stop_at_ledger(self, df, table, partition_by=None):
+    def stop_at_ledger(self, df, table, key):
         if table == LEDGER:
             raise RuntimeError("stopped")
-        append(self, df, table, partition_by)
+        put(self, df, table, key)
 
-    monkeypatch.setattr(Store, "append_missing", stop_at_ledger)
+    monkeypatch.setattr(Store, "put_rows", stop_at_ledger)
     with pytest.raises(RuntimeError):
         loads.resume_load(store, reports, unlogged, geo, at)
     monkeypatch.undo()
+    assert not store.exists(FACT) and not store.exists(REJECTS)
     new = loads.resume_load(store, reports, unlogged, geo, at)
     assert diff_rows(rows(store.read(FACT, C.LOADED_FACT_SCHEMA)), rows(new)) == []
     assert store.read(REJECTS).count() == store.read(REJECTS).distinct().count()
@@ -171,9 +172,9 @@ def test_open_fact_falls_back_to_serving_copy(spark, folder, scratch_dir):
     fact = read_fact(spark, folder)
     snapshot = serving.serving_extract(store, fact, n=100, seed=42).first()
     assert snapshot["total_registros"] == fact.count()
-    opened = serving.open_fact(spark, os.path.join(scratch_dir, "absent"), store.path("amostra"))
+    opened = serving.open_fact(spark, os.path.join(scratch_dir, "absent"), store)
     assert opened.count() == 100
-    assert serving.open_fact(spark, os.path.join(folder, "producao_ambulatorial.parquet"), store.path("amostra")).count() == fact.count()
+    assert serving.open_fact(spark, os.path.join(folder, "producao_ambulatorial.parquet"), store).count() == fact.count()
 
 
 def test_incremental_load_keeps_null_measures_of_other_months(spark, data_root, inputs, scratch_dir):
