@@ -86,6 +86,8 @@ class CentroidGraph:
         smallest distance, as a mask, and all distances found.  All rows walk
         the graph in step, on from every centroid within ``WALKED_RATIO``."""
         n, k = len(rows), len(self.centres)
+        if np.isinf(ratio):
+            return np.ones((n, k), bool), np.zeros((n, k), np.float32)
         distance = np.full((n, k), np.inf, np.float32)
         distance[:, self.starts] = _distance(rows @ self.centres[self.starts].T)
         walked = np.zeros((n, k), bool)
@@ -165,9 +167,14 @@ def _compare(k: int):
     return run
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding",
+            read_ratio: float = READ_RATIO) -> DataFrame:
     """The ``k`` nearest other vectors found for each query.
 
+    A query reads the posting lists whose centroid is at most ``read_ratio``
+    times as far as the nearest one.  More finds more and costs more; infinity
+    reads all lists and gives the exact answer.
+
     ``vectors`` and ``queries`` share the two named columns (ids are whole
     numbers); others are left out.  Vectors that are null, empty or all zero,
     or hold a null or non-finite number, take no part, nor do those of another
@@ -202,7 +209,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
     for shard, *own in listed.groupBy("shard").agg(*in_list).collect():
         sizes[shard] = own
     # Each vector is in MOST_JOINED lists at most, so these hold k others for certain.
-    reading = _lists(graph, READ_RATIO, sizes=sizes.ravel()[:count], least=MOST_JOINED * (k + 1))
+    reading = _lists(graph, read_ratio, sizes=sizes.ravel()[:count], least=MOST_JOINED * (k + 1))
     sides = [listed, stage(asked.mapInPandas(reading, schema), "posting-lists")]
     # A large shard, or one that many queries read, is cut into a grid; there are fewer counts than centroids.
     cuts = []

@@ -88,3 +88,14 @@ def test_nearest_of_few_and_no_vectors(spark):
     assert found == [(1, 1, 2, 0.5), (1, 2, 3, 0.5)]
     assert ann.nearest(table.limit(0), table).count() == 0
     assert ann.nearest(vectors(spark, ODD[:5]), table).count() == 0
+
+
+def test_reading_all_lists_gives_the_exact_neighbours(spark):
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(3_000, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    found = ann.nearest(table, table.where("vec_id % 100 = 0"), k=5, read_ratio=float("inf")).collect()
+    scores = rows.astype(float) @ rows.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    expected = {(q, rank + 1, int(v)) for q in range(0, 3_000, 100) for rank, v in enumerate(np.argsort(-scores[q], kind="stable")[:5])}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in found} == expected
