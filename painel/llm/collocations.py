@@ -81,7 +81,8 @@ class _Words:
                 full = np.flatnonzero(scans != NEVER)
                 both = np.flatnonzero(at[full[1:]] == at[full[:-1]] + 1)
                 first, second = full[both], full[both + 1]
-                start = np.maximum(scans[first], scans[second]) + 1
+                # A slot may have been filled by other phrases, before the parts of this one were known.
+                start = np.maximum(np.maximum(scans[first], scans[second]) + 1, np.maximum(start[first], start[second]))
                 mixed = mixed[first] * np.uint64(0x9E3779B97F4A7C15) + self.hashes[at[first] + length]
                 at = at[first]
 
