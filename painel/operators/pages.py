@@ -68,7 +68,8 @@ def monthly_variation(fact: DataFrame) -> DataFrame:
     without a valid month are left out.
     """
     even = F.trim(F.regexp_replace(C.SUBGRUPO, r"\s+", " "))
-    merged = merge_measures(fact.where(F.col(C.PERIODO).rlike(VALID_MONTH)).withColumn(C.SUBGRUPO, even))
+    needed = fact.select(C.ID, C.MUNICIPIO, C.CODIGO, even.alias(C.SUBGRUPO), C.PERIODO, C.QTD, C.VALOR)
+    merged = merge_measures(needed.where(F.col(C.PERIODO).rlike(VALID_MONTH)))
     month = F.substring(C.PERIODO, 1, 4).cast("int") * 12 + F.substring(C.PERIODO, 6, 2).cast("int")
     entity = F.coalesce(C.blank_to_null(C.CODIGO), F.col(C.MUNICIPIO)).alias("entidade")
     rows = merged.select(entity, C.SUBGRUPO, C.PERIODO, C.QTD, F.col(C.VALOR).cast("double").alias(C.VALOR), month.alias("_month"))

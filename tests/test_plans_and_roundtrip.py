@@ -68,6 +68,17 @@ def test_merge_of_a_hot_key_aggregates_before_the_shuffle(spark):
     assert merged.count() == 601
 
 
+def test_first_rows_are_found_without_a_broadcast(spark, data_root):
+    text = plan_text(jobs.dedup_keep_first(spark, os.path.join(data_root, "sf0.001")))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_merge_carries_no_key_column_twice(spark, data_root):
+    merged = jobs.merge_measures(spark, os.path.join(data_root, "sf0.001"))
+    aggregates = merged._jdf.queryExecution().analyzed().toString().split("_first#")[0].split("struct(_order")[-1]
+    assert C.MUNICIPIO in aggregates and C.SUBGRUPO not in aggregates and C.PERIODO not in aggregates
+
+
 def render(rows, measure, subgroups, html=False):
     """A crosstab report of (code, name, state prefix) x subgroup cells in the
     portal's layout, with region and state subtotal rows, a Total row and
