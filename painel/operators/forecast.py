@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import columns as C
+from ..session import stage
 from .pages import monthly_variation
 
 SERIES = ["entidade", C.SUBGRUPO]
@@ -30,9 +31,10 @@ def month_text(number: int) -> str:
 
 
 def history(fact: DataFrame) -> DataFrame:
-    """Each series' months with a positive count, as ``_month`` and ``_count``."""
+    """Each series' months with a positive count, as ``_month`` and ``_count``.
+    Staged, as a forecast reads them several times."""
     rows = monthly_variation(fact).where(F.col(C.QTD) > 0)
-    return rows.select(*SERIES, month_number(F.col(C.PERIODO)).alias("_month"), F.col(C.QTD).alias("_count"))
+    return stage(rows.select(*SERIES, month_number(F.col(C.PERIODO)).alias("_month"), F.col(C.QTD).alias("_count")), "history")
 
 
 def forecast_month(known: DataFrame, month: int) -> DataFrame:
