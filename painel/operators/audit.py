@@ -64,13 +64,12 @@ def reconcile_reports(reports: DataFrame, geography: DataFrame, encoding: str =
     versions, lines = parse_reports(reports, encoding)
     read = lines.join(choose_versions(versions).where("read"), VERSION, "left_semi")
     level, _, _ = classify(F.col("cells"))
-    cells = read.select("file", "line", "header", "cells", level.alias("level"), row_digits(F.col("cells")).alias("_digits"))
+    cells = read.select("file", "line", "header", "columns", "cells", level.alias("level"), row_digits(F.col("cells")).alias("_digits"))
 
     def values(rows: DataFrame) -> DataFrame:
-        cells = rows.select("*", F.explode(present_columns()).alias("col"))
-        cells = cells.withColumn(C.SUBGRUPO, F.get("header", F.col("col"))).withColumn("raw_value", F.get("cells", F.col("col"))).drop("header", "cells")
-        # A report that was stored twice is still one report.
-        return normalize_numbers(cells).dropDuplicates(["file", "line", "col"])
+        cells = rows.select("*", F.explode(present_columns(rows)).alias("col"))
+        cells = cells.withColumn(C.SUBGRUPO, F.get("header", F.col("col"))).withColumn("raw_value", F.get("cells", F.col("col")))
+        return normalize_numbers(cells.drop("header", "columns", "cells"))
 
     codigo = F.when(F.col("level") != "total", F.col("_digits"))
     subtotals = values(cells.where(F.col("level").isin("region", "state", "total"))).select(
