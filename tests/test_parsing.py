@@ -193,3 +193,24 @@ def test_rejects_and_superseded_versions(spark, data_root):
     assert [(r[0], r[3]) for r in ledger] == [("sia_quantidade_aprovada_Jan-2024.csv", 7)]
     top = result.fact.where(F.col(C.CODIGO) == "220001").where(F.col(C.SUBGRUPO) == "0101 Prevenção").first()
     assert top[C.QTD] == 1300
+
+
+def test_repeated_reports_are_parsed_once(spark):
+    row = ("sia_quantidade_aprovada_Jan-2024.csv", T0, None, COUNT_REPORT.encode())
+    schema = "file string, fetched_at timestamp_ntz, http_status int, content binary"
+    once, twice = (ingest.parse_reports(spark.createDataFrame([row] * n, schema)) for n in (1, 2))
+    assert once[1].count() == twice[1].count() > 0
+    assert once[0].collect() == twice[0].collect()
+
+
+def test_routed_cells_keep_every_version(spark, scratch_dir):
+    from painel import jobs
+
+    file = "sia_quantidade_aprovada_Jan-2024.csv"
+    rows = [(file, T0 + datetime.timedelta(days=d), None, COUNT_REPORT.encode()) for d in (0, 1, 1)]
+    rows.append(("notes.csv", T0, None, COUNT_REPORT.encode()))
+    schema = "file string, fetched_at timestamp_ntz, http_status int, content binary"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch_dir}/relatorios.parquet")
+    routed = jobs.route_measures(spark, scratch_dir)
+    counts = {(r[0], r[1]): r[2] for r in routed.groupBy("file", "fetched_at").count().collect()}
+    assert set(counts) == {(file, T0), (file, T0 + datetime.timedelta(days=1))} and len(set(counts.values())) == 1
