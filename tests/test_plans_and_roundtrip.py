@@ -75,8 +75,9 @@ def test_first_rows_are_found_without_a_broadcast(spark, data_root):
 
 def test_merge_carries_no_key_column_twice(spark, data_root):
     merged = jobs.merge_measures(spark, os.path.join(data_root, "sf0.001"))
-    aggregates = merged._jdf.queryExecution().analyzed().toString().split("_first#")[0].split("struct(_order")[-1]
-    assert C.MUNICIPIO in aggregates and C.SUBGRUPO not in aggregates and C.PERIODO not in aggregates
+    grouping = merged._jdf.queryExecution().analyzed().toString().split("Aggregate [")[1]
+    first = grouping.split(" AS _first#")[0].split("struct(")[-1]
+    assert C.MUNICIPIO in first and C.SUBGRUPO not in first and C.PERIODO not in first
 
 
 def render(rows, measure, subgroups, html=False):
