@@ -12,7 +12,7 @@ from painel import columns as C
 from painel import jobs
 from painel.operators import filters, ingest
 from painel.plans.store import FACT, Store
-from painel.sources.tables import read_fact, read_geography
+from painel.sources.tables import read_fact, read_geography, read_reports
 
 FACT_QUERIES = [
     "kpis", "by_state_month", "by_region_month", "monthly_series", "region_share", "region_stats",
@@ -80,6 +80,14 @@ def test_merge_carries_no_key_column_twice(spark, data_root):
     assert C.MUNICIPIO in first and C.SUBGRUPO not in first and C.PERIODO not in first
 
 
+def test_report_cells_are_merged_where_their_lines_were_sent(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    reports = read_reports(spark, folder)
+    text = plan_text(ingest.ingest_reports(reports, read_geography(spark, folder), ingest.load_time(reports)).fact)
+    # The plan reads from the last step to the first.
+    assert text.index("Generate explode") < text.index("Exchange hashpartitioning")
+
+
 def render(rows, measure, subgroups, html=False):
     """A crosstab report of (code, name, state prefix) x subgroup cells in the
     portal's layout, with region and state subtotal rows, a Total row and
