@@ -56,6 +56,8 @@ def test_incremental_load_replaces_months_and_reruns_cleanly(spark, folder, inpu
     kept = stored.where(~F.col(C.PERIODO).isin(list(new_months))).count()
     new = ingest.ingest_reports(reports, geo, at).fact.count()
     assert len(first) == kept + new
+    # No stored row is written just to be replaced.
+    assert spark.read.parquet(store.path(FACT)).count() == kept + new
     logged = [store.read(t).count() for t in (LEDGER, REJECTS)]
     again = loads.incremental_load(store, stored, reports, geo, at)
     assert diff_rows(first, rows(again)) == []
