@@ -38,7 +38,8 @@ def report_revisions(reports: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """
     versions, lines = parse_reports(reports, encoding)
     numbered = number_versions(versions, reports).where("versions > 1")
-    cells = report_cells(lines.join(numbered, VERSION, "left_semi")).drop("measure", C.PERIODO).join(numbered, VERSION)
+    names = F.broadcast(numbered)  # names of reports only, so their lines and cells stay where they are
+    cells = report_cells(lines.join(names, VERSION, "left_semi")).drop("measure", C.PERIODO).join(names, VERSION)
     # Each cell is the new value of its version and the old value of the next one.
     roles = F.explode(F.array(*[F.struct((F.col("version") + i).alias("version"), F.lit(i == 0).alias("new")) for i in (0, 1)])).alias("_role")
     entity = F.coalesce(C.CODIGO, C.MUNICIPIO).alias("entidade")
