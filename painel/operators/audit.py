@@ -63,7 +63,8 @@ def reconcile_reports(reports: DataFrame, geography: DataFrame, encoding: str =
     ``difference`` what is reported too much.  Agreeing cells are listed too.
     """
     versions, lines = parse_reports(reports, encoding)
-    read = lines.join(choose_versions(versions).where("read"), VERSION, "left_semi")
+    # Names of reports only, so their lines stay where they are.
+    read = lines.join(F.broadcast(choose_versions(versions).where("read").select(*VERSION)), VERSION, "left_semi")
     level, _, _ = classify(F.col("cells"))
     cells = read.select("file", "line", "header", "columns", "cells", level.alias("level"), row_digits(F.col("cells")).alias("_digits"))
 

@@ -3,6 +3,8 @@
 import datetime
 from decimal import Decimal
 
+import pytest
+
 from painel.operators import audit
 from painel.sources.tables import read_geography
 
@@ -50,3 +52,16 @@ def test_subtotals(spark, data_root):
     assert rows == [
         (2, 1, "region", "2", 3, 3, 0), (2, 2, "region", "2", 4, 4, 0), (3, 1, "state", "22", 4, 3, 1), (3, 2, "state", "22", 4, 4, 0),
         (7, 1, "region", "3", 0, 0, 0), (7, 2, "region", "3", 1, 0, 1), (9, 1, "total", None, 8 + half, 8 + half, 0), (9, 2, "total", None, 11, 11, 0)]
+
+
+@pytest.mark.parametrize("check", ["report_revisions", "reconcile_reports"])
+def test_lines_stay_where_they_are_while_versions_are_chosen(spark, data_root, check):
+    more = [read_geography(spark, f"{data_root}/sf0.001")] if check == "reconcile_reports" else []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if there were very many reports
+    try:
+        found = getattr(audit, check)(landed(spark, [(COUNTS, 1, None, FIRST), (COUNTS, 2, None, SECOND)]), *more)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    chosen = [line for line in plan.split("\n") if "Join [file#" in line and "_digest#" in line and "LeftSemi" in line]
+    assert "BroadcastHashJoin" in chosen[0]
