@@ -214,3 +214,19 @@ def test_routed_cells_keep_every_version(spark, scratch_dir):
     routed = jobs.route_measures(spark, scratch_dir)
     counts = {(r[0], r[1]): r[2] for r in routed.groupBy("file", "fetched_at").count().collect()}
     assert set(counts) == {(file, T0), (file, T0 + datetime.timedelta(days=1))} and len(set(counts.values())) == 1
+
+
+def crosstab(spark):
+    # A report made up for these tests.
+    text = "\n".join(['"Município";"A; x";B;Total', "350010 Um;1;2;3", '350020 "Dois";;-;0', "35 São Paulo;1;2;3", "Total;1;2;3", "x" * 100])
+    payloads = spark.createDataFrame([("f", text)], "file string, payload string")
+    return ingest.frame_lines(payloads, keep=["file"])
+
+
+def test_cells_are_split_once_and_not_again_for_filters(spark):
+    cells = ingest.normalize_numbers(ingest.unpivot_rows(crosstab(spark), ["file", "line"]))
+    plan = cells._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if line.lstrip(" :+-").startswith("Filter")]
+    assert filters and not [line for line in filters if "lambda" in line]
+    assert [(r["line"], r["col"], r[C.SUBGRUPO], r["raw_value"]) for r in cells.orderBy("line", "col").collect()] == [
+        (2, 1, "A; x", "1"), (2, 2, "B", "2"), (3, 1, "A; x", ""), (3, 2, "B", "-")]
