@@ -230,3 +230,12 @@ def test_cells_are_split_once_and_not_again_for_filters(spark):
     assert filters and not [line for line in filters if "lambda" in line]
     assert [(r["line"], r["col"], r[C.SUBGRUPO], r["raw_value"]) for r in cells.orderBy("line", "col").collect()] == [
         (2, 1, "A; x", "1"), (2, 2, "B", "2"), (3, 1, "A; x", ""), (3, 2, "B", "-")]
+
+
+def test_dealt_lines_travel_as_text_and_without_subtotals(spark):
+    framed = crosstab(spark).withColumn(C.PERIODO, F.lit("2024-01"))
+    dealt = ingest.deal_lines(framed, 4)
+    loaded = framed.where(F.col("line").isin(2, 3))
+    assert sorted(map(tuple, dealt.select(framed.columns).collect())) == sorted(map(tuple, loaded.collect()))
+    sent = dealt._jdf.queryExecution().optimizedPlan().toString().split("RepartitionByExpression")[1]
+    assert "array_join(header" in sent and "array_join(cells" in sent
