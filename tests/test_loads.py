@@ -220,3 +220,21 @@ def test_export_file_starts_with_its_header_and_keeps_the_order(spark, folder, s
     with open(os.path.join(scratch_dir, "csv", parts[0]), encoding="utf-8") as file:
         text = file.read()
     assert text == "\n".join([";".join(EXPORT_COLUMNS), *(r["line"] for r in lines.orderBy("line_no").collect())]) + "\n"
+
+
+def test_export_is_written_by_many_tasks_into_one_file(spark, scratch_dir):
+    from painel.plans import export
+
+    df = spark.range(2000).select(
+        F.col("id"), F.concat(F.lit("São "), F.col("id") % 7).alias(C.MUNICIPIO), F.lit("35").alias(C.CODIGO), F.lit("SP").alias(C.UF),
+        F.lit("Sudeste").alias(C.REGIAO), F.lit("S").alias(C.SUBGRUPO), F.lit("2024-01").alias(C.PERIODO), F.col("id").alias(C.QTD), F.lit(1.5).alias(C.VALOR))
+    ranged = export.sorted_lines(df)
+    assert ranged.select("_part").distinct().count() > 1
+    file = os.path.join(scratch_dir, "lines")
+    with open(file, "w") as out:
+        out.write("header\n")
+    export.write_places(ranged, file)
+    with open(file, encoding="utf-8") as written:
+        assert written.read().splitlines() == ["header", *(r["line"] for r in export.numbered_lines(ranged).orderBy("line_no").collect())]
+    export.export_csv(df, os.path.join(scratch_dir, "csv"))
+    assert spark.read.text(os.path.join(scratch_dir, "csv")).count() == 2001
