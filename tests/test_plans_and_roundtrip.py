@@ -145,3 +145,31 @@ def test_rendered_reports_ingest_back_to_the_same_cells(spark, data_root):
             uf = {"35": "SP", "43": "RS"}.get((code or "")[:2])
             expected[(code, name, s)] = (q, v, uf)
     assert got == expected
+
+
+def sorts_before_shuffle(df) -> int:
+    # The plan reads from the last step to the first.
+    return plan_text(df).split("Exchange hashpartitioning")[-1].count("Sort ")
+
+
+def merge_by_code(fact):
+    from painel.operators.consolidate import merge_stored
+
+    return merge_stored(fact)
+
+
+@pytest.mark.parametrize("merge, shuffles", [(merge_by_code, 1)])
+def test_stored_rows_are_sorted_only_where_they_are_merged(spark, data_root, merge, shuffles):
+    merged = merge(read_fact(spark, os.path.join(data_root, "sf0.001")))
+    assert plan_text(merged).count("Exchange hashpartitioning") == shuffles
+    assert sorts_before_shuffle(merged) == 0
+
+
+def test_stored_merge_equals_the_general_one(spark, data_root):
+    from painel.operators.consolidate import merge_measures, merge_stored
+
+    fact = read_fact(spark, os.path.join(data_root, "odd"))
+    for key in ("code", "name"):
+        stored, general = merge_stored(fact, key=key), merge_measures(fact, key=key)
+        assert stored.columns == general.columns
+        assert stored.exceptAll(general).count() == general.exceptAll(stored).count() == 0
