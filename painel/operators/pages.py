@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import columns as C
 from . import reports, stats
-from .consolidate import merge_measures
+from .consolidate import GROUP, deal_rows, merge_measures
 
 VALID_MONTH = r"\A[0-9]{4}-(0[1-9]|1[0-2])\z"
 
@@ -69,11 +69,13 @@ def monthly_variation(fact: DataFrame) -> DataFrame:
     """
     even = F.trim(F.regexp_replace(C.SUBGRUPO, r"\s+", " "))
     needed = fact.select(C.ID, C.MUNICIPIO, C.CODIGO, even.alias(C.SUBGRUPO), C.PERIODO, C.QTD, C.VALOR)
-    merged = merge_measures(needed.where(F.col(C.PERIODO).rlike(VALID_MONTH)))
+    # The months of a municipality stay together from here on, so the rows are shuffled only once.
+    dealt = deal_rows(needed.where(F.col(C.PERIODO).rlike(VALID_MONTH)), fact.count(), months_apart=False)
+    merged = merge_measures(dealt, dealt_by=GROUP)
     month = F.substring(C.PERIODO, 1, 4).cast("int") * 12 + F.substring(C.PERIODO, 6, 2).cast("int")
     entity = F.coalesce(C.blank_to_null(C.CODIGO), F.col(C.MUNICIPIO)).alias("entidade")
-    rows = merged.select(entity, C.SUBGRUPO, C.PERIODO, C.QTD, F.col(C.VALOR).cast("double").alias(C.VALOR), month.alias("_month"))
-    series = Window.partitionBy("entidade", C.SUBGRUPO).orderBy("_month")
+    rows = merged.select(GROUP, entity, C.SUBGRUPO, C.PERIODO, C.QTD, F.col(C.VALOR).cast("double").alias(C.VALOR), month.alias("_month"))
+    series = Window.partitionBy(GROUP, "entidade", C.SUBGRUPO).orderBy("_month")
 
     def change(measure: str, months: int) -> Column:
         now, before = F.col(measure), F.first(measure).over(series.rangeBetween(-months, -months))

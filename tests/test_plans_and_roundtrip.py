@@ -164,7 +164,13 @@ def merge_by_name(fact):
     return merge_stored(fact, key="name")
 
 
-@pytest.mark.parametrize("merge, shuffles", [(merge_by_code, 1), (merge_by_name, 1)])
+def variation(fact):
+    from painel.operators.pages import monthly_variation
+
+    return monthly_variation(fact)
+
+
+@pytest.mark.parametrize("merge, shuffles", [(merge_by_code, 1), (merge_by_name, 1), (variation, 1)])
 def test_stored_rows_are_sorted_only_where_they_are_merged(spark, data_root, merge, shuffles):
     merged = merge(read_fact(spark, os.path.join(data_root, "sf0.001")))
     assert plan_text(merged).count("Exchange hashpartitioning") == shuffles
