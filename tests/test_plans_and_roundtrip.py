@@ -185,3 +185,12 @@ def test_stored_merge_equals_the_general_one(spark, data_root):
         stored, general = merge_stored(fact, key=key), merge_measures(fact, key=key)
         assert stored.columns == general.columns
         assert stored.exceptAll(general).count() == general.exceptAll(stored).count() == 0
+
+
+def test_more_cells_are_merged_in_more_groups(spark):
+    # A month of 2,000 municipalities, made up for this test.
+    lines = spark.range(2000).select(
+        F.lit("2024-01").alias(C.PERIODO), F.array(F.lit("Município"), F.lit("S")).alias("header"),
+        F.array(F.concat((F.col("id") + 350000).cast("string"), F.lit(" M")), F.lit("1")).alias("cells"))
+    groups = [ingest.deal_lines(lines, n).select(ingest.GROUP).distinct().count() for n in (1, 100_000_000)]
+    assert groups == [32, 100]
