@@ -238,3 +238,21 @@ def test_export_is_written_by_many_tasks_into_one_file(spark, scratch_dir):
         assert written.read().splitlines() == ["header", *(r["line"] for r in export.numbered_lines(ranged).orderBy("line_no").collect())]
     export.export_csv(df, os.path.join(scratch_dir, "csv"))
     assert spark.read.text(os.path.join(scratch_dir, "csv")).count() == 2001
+
+
+def test_staged_load_sends_new_rows_as_lines_to_the_stored_rows(spark, folder, inputs, scratch_dir, monkeypatch):
+    reports, geo, at = inputs
+    plans, write = [], Store.write
+
+    def keep_plan(self, df, table, *args, **kwargs):
+        if table == FACT:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df, table, *args, **kwargs)
+
+    monkeypatch.setattr(Store, "write", keep_plan)
+    loads.staged_load(Store(spark, os.path.join(scratch_dir, "store")), read_fact(spark, folder), reports, geo, at)
+    appended, merged = plans
+    # One shuffle for the stored rows, one for the lines, and none for single cells.
+    # The plan reads from the last step to the first; other shuffles hold names of reports only.
+    assert (appended.count("REPARTITION_BY_NUM"), merged.count("REPARTITION_BY_NUM")) == (0, 2)
+    assert merged.index("Union") < merged.index("Exchange hashpartitioning")

@@ -147,6 +147,17 @@ def test_rendered_reports_ingest_back_to_the_same_cells(spark, data_root):
     assert got == expected
 
 
+def stored_halves(spark):
+    """Stored rows made up for these tests: keys repeat, and some codes are missing."""
+    n, none = F.col("id"), F.lit(None)
+    code = F.when(n % 5 == 0, "").when(n % 5 > 1, (n % 7 + 3500000).cast("string"))
+    return spark.range(600).repartition(3).select(
+        n.alias(C.ID), F.concat(F.lit("M"), (n % 7).cast("string")).alias(C.MUNICIPIO), code.alias(C.CODIGO), F.lit("SP").alias(C.UF),
+        F.lit("Sudeste").alias(C.REGIAO), F.concat(F.lit("S"), (n % 3).cast("string")).alias(C.SUBGRUPO),
+        F.concat(F.lit("2024-0"), (n % 4 + 1).cast("string")).alias(C.PERIODO), (n % 3 - 1).alias(C.QTD),
+        (n % 11 / 2.0).alias(C.VALOR), none.cast("timestamp_ntz").alias(C.DATA))
+
+
 def sorts_before_shuffle(df) -> int:
     # The plan reads from the last step to the first.
     return plan_text(df).split("Exchange hashpartitioning")[-1].count("Sort ")
@@ -171,16 +182,16 @@ def variation(fact):
 
 
 @pytest.mark.parametrize("merge, shuffles", [(merge_by_code, 1), (merge_by_name, 1), (variation, 1)])
-def test_stored_rows_are_sorted_only_where_they_are_merged(spark, data_root, merge, shuffles):
-    merged = merge(read_fact(spark, os.path.join(data_root, "sf0.001")))
+def test_stored_rows_are_sorted_only_where_they_are_merged(spark, merge, shuffles):
+    merged = merge(stored_halves(spark))
     assert plan_text(merged).count("Exchange hashpartitioning") == shuffles
     assert sorts_before_shuffle(merged) == 0
 
 
-def test_stored_merge_equals_the_general_one(spark, data_root):
+def test_stored_merge_equals_the_general_one(spark):
     from painel.operators.consolidate import merge_measures, merge_stored
 
-    fact = read_fact(spark, os.path.join(data_root, "odd"))
+    fact = stored_halves(spark)
     for key in ("code", "name"):
         stored, general = merge_stored(fact, key=key), merge_measures(fact, key=key)
         assert stored.columns == general.columns
